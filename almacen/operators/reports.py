@@ -328,7 +328,7 @@ def precio_venta_vs_lista(fact: DataFrame, dim_producto: DataFrame) -> DataFrame
     joined = per_price.join(dim_producto.select("product_key", F.col("precio_unitario").alias("precio_lista")), "product_key")
     return joined.groupBy("product_key", "precio_lista").agg(
         F.sum("n").alias("lineas"),
-        (F.sum(F.col("precio_unitario") * F.col("n")) / F.sum("n")).cast("double").alias("precio_medio"),
+        (F.sum(F.col("precio_unitario") * F.col("n")).cast("double") / F.sum("n")).alias("precio_medio"),
         F.coalesce(F.sum(F.when(F.col("precio_unitario") < F.col("precio_lista"), F.col("n"))), F.lit(0))
         .cast("bigint")
         .alias("lineas_bajo_lista"),
