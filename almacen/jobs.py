@@ -355,3 +355,31 @@ def segmento_predicho(spark: SparkSession, data_dir: str) -> DataFrame:
 def pronostico_ventas_mensual(spark: SparkSession, data_dir: str) -> DataFrame:
     w = _w(spark, data_dir)
     return learning.pronostico_ventas_mensual(w.fact_ventas, w.dim_producto)
+
+
+# landing and bronze
+
+
+def _raws(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    raw = RawTables(spark, data_dir)
+    return {e: raw.entity(e) for e in ENTITIES}
+
+
+def rescued_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    from almacen.sources.landing import rescued_values as rescued
+
+    raws = _raws(spark, data_dir)
+    frames = [rescued(raws[e], e) for e in ("productos", "pedidos", "detalle_pedidos")]
+    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+
+
+def schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
+    from almacen.sources.landing import schema_inference as infer
+
+    return infer(RawTables(spark, data_dir).archivos, _raws(spark, data_dir))
+
+
+def schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    from almacen.sources.landing import schema_evolution as evolution
+
+    return evolution(RawTables(spark, data_dir).archivos, _raws(spark, data_dir))
