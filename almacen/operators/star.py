@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almacen.functions.calendar import calendar_columns, date_key
+from almacen.functions.calendar import calendar_columns, date_from_key, date_key
 from almacen.model import RULES
 from almacen.operators.quality import enforce
 
@@ -119,3 +119,8 @@ def fact_ventas_candidates(detalle: DataFrame, pedidos: DataFrame) -> DataFrame:
 def fact_ventas(detalle: DataFrame, pedidos: DataFrame) -> DataFrame:
     """The sales fact, one row per surviving order line, with its net amount."""
     return enforce(fact_ventas_candidates(detalle, pedidos), RULES["fact_ventas"])
+
+
+def date_from_key_column(k: str):
+    """The calendar date of an integer ``yyyymmdd`` key column."""
+    return date_from_key(k)
