@@ -1,7 +1,7 @@
 """The retail data model: entities, their keys, stored types and rules.
 
-Table and column names stay in Spanish because they are the published output
-contract; the Python API is in English. clientes = customers, productos =
+Table and column names stay in Spanish because they are the published
+names users query; the Python API is in English. clientes = customers, productos =
 products, pedidos = orders, detalle_pedidos = order lines, ventas = sales.
 """
 
