@@ -24,18 +24,21 @@ from almacen.streaming.layout import Layout
 GOLD_TABLES = ("dim_cliente", "dim_producto", "dim_fecha", "fact_ventas")
 
 
-def _await(queries) -> None:
-    errors = []
+def _await(queries) -> int:
+    """Wait for every query; returns the number of input rows they took."""
+    errors, rows = [], 0
     for q in queries:
         try:
             q.awaitTermination()
         except Exception as err:
             errors.append(err)
+        rows += sum(p.get("numInputRows", 0) for p in (q.recentProgress or []))
     if errors:
         raise errors[0]
+    return rows
 
 
-def run_bronze(spark: SparkSession, landing_dir: str, layout: Layout, source: str = "files") -> None:
+def run_bronze(spark: SparkSession, landing_dir: str, layout: Layout, source: str = "files") -> int:
     """Land every entity's new input: ``files`` (CSV/JSON) or ``records`` (record tables)."""
     queries = []
     for e in ENTITIES:
@@ -46,14 +49,15 @@ def run_bronze(spark: SparkSession, landing_dir: str, layout: Layout, source: st
             stream = bronze.record_table_stream(spark, f"{landing_dir.rstrip('/')}/{e}", e)
             headers = False
         queries.append(bronze.start(spark, stream, layout, e, headers))
-    _await(queries)
+    return _await(queries)
 
 
-def run_silver(spark: SparkSession, layout: Layout, run: str = "") -> None:
+def run_silver(spark: SparkSession, layout: Layout, run: str = "") -> int:
+    """Run the silver streams; returns the number of bronze rows they took."""
     started = [
         silver.start(spark, layout, e, run) for e in ENTITIES if bronze.read_schema(spark, layout.schema(e))
     ]
-    _await(started)
+    return _await(started)
 
 
 def gold_tables(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
@@ -92,8 +96,10 @@ def refresh(spark: SparkSession, landing_dir: str, root: str, source: str = "fil
     layout = Layout(root)
     run = uuid.uuid4().hex[:12]
     run_bronze(spark, landing_dir, layout, source)
-    run_silver(spark, layout, run)
-    run_gold(spark, layout, run)
+    taken = run_silver(spark, layout, run)
+    # Without new silver rows gold would not change: keep the current versions.
+    if taken or any(gold.current_version(spark, layout.gold(t)) is None for t in GOLD_TABLES):
+        run_gold(spark, layout, run)
     return run
 
 

@@ -65,16 +65,20 @@ def test_json_rescues_values_that_do_not_fit(spark):
     assert [rows[i]["_record_no"] for i in (1, 2, 3)] == [1, 2, 3]
 
 
+def _land_one_sale(landing: str) -> None:
+    _write(f"{landing}/clientes/c1.csv", "customer_id,nombre,apellido,email,ciudad,pais,fecha_registro,segmento\n1,Ana,Rojas,a@x.com,Lima,Peru,2024-01-01,Retail\n", 1_700_000_000)
+    _write(f"{landing}/productos/p1.csv", "product_id,nombre_producto,categoria,subcategoria,precio_unitario,proveedor,stock_actual\n9,Taza,Hogar,Cocina,10.00,Prov,4\n", 1_700_000_100)
+    _write(f"{landing}/pedidos/o1.json", json.dumps([{"order_id": 5, "customer_id": 1, "fecha_pedido": "2024-01-07", "canal_venta": "web", "estado_pedido": "completado", "total_pedido": "20.00"}]), 1_700_000_200)
+    _write(f"{landing}/detalle_pedidos/l1.json", json.dumps([{"order_item_id": 1, "order_id": 5, "product_id": 9, "cantidad": "2", "precio_unitario": "10.00", "descuento": "0.10"}]), 1_700_000_300)
+
+
 def test_refresh_over_files_publishes_named_tables(spark):
     from almacen.plans.refresh import read_fact, refresh
     from almacen.streaming import catalog
 
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     landing = f"{root}/landing"
-    _write(f"{landing}/clientes/c1.csv", "customer_id,nombre,apellido,email,ciudad,pais,fecha_registro,segmento\n1,Ana,Rojas,a@x.com,Lima,Peru,2024-01-01,Retail\n", 1_700_000_000)
-    _write(f"{landing}/productos/p1.csv", "product_id,nombre_producto,categoria,subcategoria,precio_unitario,proveedor,stock_actual\n9,Taza,Hogar,Cocina,10.00,Prov,4\n", 1_700_000_100)
-    _write(f"{landing}/pedidos/o1.json", json.dumps([{"order_id": 5, "customer_id": 1, "fecha_pedido": "2024-01-07", "canal_venta": "web", "estado_pedido": "completado", "total_pedido": "20.00"}]), 1_700_000_200)
-    _write(f"{landing}/detalle_pedidos/l1.json", json.dumps([{"order_item_id": 1, "order_id": 5, "product_id": 9, "cantidad": "2", "precio_unitario": "10.00", "descuento": "0.10"}]), 1_700_000_300)
+    _land_one_sale(landing)
     refresh(spark, landing, f"{root}/state", source="files")
     fact = read_fact(spark, f"{root}/state").collect()
     assert [(r["order_item_id"], str(r["monto_total"])) for r in fact] == [(1, "18.0000")]
@@ -82,3 +86,17 @@ def test_refresh_over_files_publishes_named_tables(spark):
     assert "gold.fact_ventas" in names
     assert spark.sql("SELECT count(*) FROM bronze.detalle_pedidos_raw").first()[0] == 1
     assert spark.sql("SELECT sum(monto_total) FROM gold.fact_ventas").first()[0] == fact[0]["monto_total"]
+
+
+def test_refresh_without_new_files_changes_no_table(spark):
+    from almacen.plans.refresh import refresh
+    from almacen.streaming import gold
+    from almacen.streaming.layout import Layout
+
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing = f"{root}/landing"
+    _land_one_sale(landing)
+    refresh(spark, landing, f"{root}/state", source="files")
+    before = gold.current_version(spark, Layout(f"{root}/state").gold("fact_ventas"))
+    refresh(spark, landing, f"{root}/state", source="files")
+    assert gold.current_version(spark, Layout(f"{root}/state").gold("fact_ventas")) == before
