@@ -49,9 +49,14 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Streaming checkpoints, state tables and lineage cuts all live under it, so
     that they survive the loss of any executor. It must be set on the session.
     """
-    value = spark.conf.get("spark.checkpoint.dir", None)
+    value = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not value:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        # The warehouse folder is the other location a deployment keeps on
+        # shared storage.
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        value = f"{warehouse.rstrip('/')}/_almacen_checkpoints"
     return value.rstrip("/")
 
 
