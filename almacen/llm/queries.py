@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from almacen.llm import byte_bpe, chat_snapshots, mixing, nearest_vectors, repetition, toxicity, warc_chunks
+from almacen.llm import byte_bpe, chat_snapshots, mixing, near_duplicates, nearest_vectors, repeated_text, repetition, toxicity, warc_chunks
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -48,8 +49,11 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+    """What is left of every document without the passages that occur more than once."""
+    cleaned = repeated_text.remove_repeats(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
 
 
-def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    raise NotImplementedError
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the class of near copies it belongs to."""
+    return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
