@@ -1,8 +1,80 @@
-"""From raw documents to tokens: the stages that prepare a training corpus."""
+"""From raw documents to tokens: the stages that prepare a training corpus.
 
-STAGES = []
+Each stage takes the documents that the one before it kept. All but the last
+return the columns of documents.
+"""
 
+from __future__ import annotations
 
-def run(spark, sf_dir):
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from almacen.llm.byte_bpe import decoder, encoder
+from almacen.llm.mixing import mix_documents
+from almacen.llm.near_duplicates import near_duplicate_classes
+from almacen.llm.repeated_text import remove_repeats
+from almacen.llm.toxicity import THRESHOLD, fit_examples, is_held_out, toxicity
+from almacen.session import new_run_dir
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """docs with a key that only equal rows share, whatever ids are missing or repeated."""
+    return docs.withColumn("row_key", F.xxhash64(*docs.columns))
+
+
+def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents whose toxicity stays below the threshold; examples come from the labels table."""
+    labels = spark.read.parquet(f"{data_dir}/labels.parquet")
+    index = fit_examples(docs, labels.where(~is_held_out()))
+    return docs.where(toxicity(index, docs)("text")["score"] < THRESHOLD)
+
+
+def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each class of near copies, and every document without one; of equal rows one stays."""
+    keyed = _keyed(docs)
+    classes = near_duplicate_classes(keyed, id_column="row_key")
+    first = classes.where("doc_id = class_id").select(F.col("doc_id").alias("row_key"))
+    return keyed.join(first, "row_key", "left_semi").dropDuplicates(["row_key"]).select(*docs.columns)
+
+
+def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the passages that occur more than once. A character cut in two is marked as broken."""
+    cleaned = remove_repeats(docs)
+    text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
+    length = F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
+    return cleaned.withColumns({"text": text, "n_chars": length}).select(*docs.columns)
+
+
+def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Each document as often as the mix of sources takes it: not at all, or up to three times."""
+    keyed = _keyed(docs)
+    copies = mix_documents(keyed, id_column="row_key").groupBy("doc_id").agg(F.sum("copies").cast("int").alias("copies")).where("copies > 0")
+    rows = keyed.dropDuplicates(["row_key"]).join(copies.withColumnRenamed("doc_id", "row_key"), "row_key")
+    return rows.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).drop("copy")
+
+
+def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents as token ids; round_trip says whether they decode to the very text."""
+    encode, decode = encoder(spark), decoder(spark)
+    encoded = docs.withColumn("token_ids", encode("text"))
+    same = decode("token_ids") == F.coalesce("text", F.lit("")).cast("binary")
+    return encoded.select("doc_id", "lang", "source", F.size("token_ids").alias("n_tokens"), "token_ids", same.alias("round_trip"))
+
+
+STAGES = [
+    ("toxicity", drop_toxic),
+    ("near_duplicates", keep_one_of_near_duplicates),
+    ("repeated_passages", remove_repeated_passages),
+    ("source_mix", mix_by_source),
+    ("tokens", to_tokens),
+]
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents table; each is written before the next one reads it."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    folder = new_run_dir(spark, "corpus")
+    for name, stage in STAGES:
+        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
