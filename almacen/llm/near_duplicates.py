@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
 BANDS = 30
 BAND_ROWS = 6
+SMALL_GROUP = 32
+MAX_SPLITS = 3
 
 _FIRST_RANK = 0.125
 _LATEST = np.uint64(2**64 - 1)
@@ -162,6 +164,27 @@ def _similarity(left, right):
     return similarity(left, right)
 
 
+def _rarest(min_similarity: float):
+    """Enough shingles of a member that any text as similar as that shares one of them.
+
+    All members of a group take theirs in the same order: first those that the
+    leader lacks. What most of the group has in common comes last, so members
+    that share no more than that part company.
+    """
+
+    @F.arrow_udf("array<int>")
+    def rarest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for members, leaders in batches:
+            found = []
+            for x, y in zip(members, leaders):
+                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
+                enough = len(x) - math.ceil(min_similarity * len(x) - 1e-9) + 1
+                found.append(x[np.argsort(np.isin(x, y), kind="stable")[:enough]].view(np.int32))
+            yield pa.array(found, pa.list_(pa.int32()))
+
+    return rarest
+
+
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
     """node and component (its smallest node) of an undirected graph given as links a, b.
 
@@ -197,6 +220,7 @@ def near_duplicate_classes(
     weighted: bool = False,
     bands: int = BANDS,
     band_rows: int = BAND_ROWS,
+    small_group: int = SMALL_GROUP,
 ) -> DataFrame:
     """doc_id and class_id, the smallest doc_id among documents linked by similarity.
 
@@ -205,10 +229,10 @@ def near_duplicate_classes(
     components. Texts without a word are like no other. Rows without an id are
     left out; other columns are ignored.
 
-    Texts with equal shingles are represented by one of them. Within a band, all
-    members are compared with one leader; members that end up in another class
-    are then compared with the rest of their band, so no link is lost although
-    large groups are not multiplied out.
+    Texts with equal shingles are represented by one of them, and the texts of a
+    group are compared with one leader. Where some end up in other classes,
+    small groups are compared pair by pair and larger ones split, so that no
+    link is lost although groups are not multiplied out.
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/almacen/near-duplicates-{uuid.uuid4().hex[:12]}"
@@ -219,34 +243,45 @@ def near_duplicate_classes(
 
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("doc_id"), F.col(text_column).alias("text"))
     prints = kept(texts.select("doc_id", _fingerprints(weighted, bands, band_rows)("text").alias("f")).select("doc_id", "f.*"), "prints")
-    alike = prints.where("a is not null").groupBy("a", "b").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("twin"))
-    twins = kept(alike, "twins")
-
-    members = twins.select(F.explode("bands").alias("band"), F.col("twin").alias("member"))
-    leaders = members.groupBy("band").agg(F.min_by("member", F.xxhash64("member")).alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = kept(members.join(leaders.drop("n"), "band"), "shared")
-
-    def linked(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that are similar enough, compared shingle by shingle."""
-        pairs = kept(pairs, f"{name}-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-        sets = kept(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", _shingle_column(weighted)("text").alias("set")), f"{name}-sets")
-        of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("set").alias(f"{side}_set"))
-        compared = pairs.join(of("a"), "a").join(of("b"), "b")
-        return kept(compared.where(_similarity(F.col("a_set"), F.col("b_set")) >= min_similarity).select("a", "b"), f"{name}-links")
-
-    pair = [F.least("member", "leader").alias("a"), F.greatest("member", "leader").alias("b")]
-    links = linked(shared.where("member != leader").select(*pair).distinct(), "leader")
-    classes = connected_components(links, f"{folder}/first")
-
-    class_of = lambda rows, node, name: rows.join(classes.select(F.col("node").alias(node), F.col("component").alias(name)), node, "left").withColumn(name, F.coalesce(name, node))
-    placed = kept(class_of(class_of(shared, "member", "member_class"), "leader", "leader_class"), "placed")
-    apart = placed.where("member_class != leader_class").select("band", F.col("member").alias("a"), F.col("member_class").alias("a_class"))
-    others = placed.where("member != leader").select("band", F.col("member").alias("b"), F.col("member_class").alias("b_class"))
-    rest = apart.join(others, "band").where("a_class != b_class").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = linked(rest, "rest")
-    if not more.isEmpty():
-        classes = connected_components(links.union(more), f"{folder}/second")
+    twins = kept(prints.where("a is not null").groupBy("a", "b").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("twin")), "twins")
+
+    def led(groups: DataFrame, name: str) -> DataFrame:
+        """Members of groups of two or more, each with its group's size and leader."""
+        leaders = groups.groupBy("group").agg(F.min_by("member", F.xxhash64("member")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+        return kept(groups.join(leaders, "group"), name)
+
+    members = led(twins.select(F.explode("bands").alias("group"), F.col("twin").alias("member")), "members-0")
+    wanted = members.select(F.col("member").alias("doc_id")).distinct()
+    sets = kept(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", _shingle_column(weighted)("text").alias("set")), "sets")
+    set_of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("set").alias(f"{side}_set"))
+    ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
+
+    links, classes, pairs = None, None, None
+    for split in range(MAX_SPLITS + 1):
+        led_pairs = members.where("member != leader").select(*ordered("member", "leader"))
+        pairs = kept((pairs.union(led_pairs) if pairs is not None else led_pairs).distinct(), f"pairs-{split}")
+        compared = pairs.join(set_of("a"), "a").join(set_of("b"), "b")
+        similar = kept(compared.where(_similarity(F.col("a_set"), F.col("b_set")) >= min_similarity).select("a", "b"), f"links-{split}")
+        links = links.union(similar) if links is not None else similar
+        classes = connected_components(links, f"{folder}/classes-{split}")
+
+        placed = members.join(classes.select(F.col("node").alias("member"), "component"), "member", "left")
+        placed = kept(placed.withColumn("class", F.coalesce("component", "member")).drop("component"), f"placed-{split}")
+        mixed = placed.groupBy("group").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("group")
+        mixed = kept(placed.join(mixed, "group", "left_semi"), f"mixed-{split}")
+        if mixed.isEmpty():
+            break
+        near = mixed if split == MAX_SPLITS else mixed.where(F.col("n") <= small_group)
+        other = near.select("group", F.col("member").alias("other"), F.col("class").alias("other_class"))
+        pairs = near.join(other, "group").where("class != other_class and member < other").select(*ordered("member", "other"))
+        if split == MAX_SPLITS:
+            compared = pairs.distinct().join(set_of("a"), "a").join(set_of("b"), "b")
+            links = links.union(kept(compared.where(_similarity(F.col("a_set"), F.col("b_set")) >= min_similarity).select("a", "b"), "links-last"))
+            classes = connected_components(links, f"{folder}/classes-last")
+            break
+        large = mixed.where(F.col("n") > small_group).join(set_of("member"), "member").join(set_of("leader"), "leader")
+        rare = F.explode(_rarest(min_similarity)("member_set", "leader_set"))
+        members = led(large.select("group", "member", rare.alias("shingle")).select(F.xxhash64("group", "shingle").alias("group"), "member").distinct(), f"members-{split + 1}")
 
     by_text = prints.select("doc_id", "a", "b").join(twins.select("a", "b", "twin"), ["a", "b"], "left")
     placed_docs = by_text.join(classes, F.col("twin") == F.col("node"), "left")

@@ -163,11 +163,14 @@ def _ordered(least: int):
     """Repeated windows of the runs that stand alone, from rows sorted by anchor."""
 
     def spans(batch: pa.RecordBatch) -> pa.RecordBatch:
-        a, b, anchor, start, lead = (np.asarray(batch.column(c)) for c in ("a", "b", "anchor", "start", "lead"))
+        a, b, anchor, start, n, lead = (np.asarray(batch.column(c)) for c in ("a", "b", "anchor", "start", "n", "lead"))
         group = np.cumsum(np.append(0, anchor[1:] != anchor[:-1]))
         before = least - min(ANCHOR_BYTES, least)
         found = repeated_windows(group, _aligned(lead, batch.column("piece"), least), least, before + 1)
-        found &= np.asarray(batch.column("alone").to_numpy(zero_copy_only=False))[:, None]
+        found &= batch.column("alone").to_numpy(zero_copy_only=False)[:, None]
+        # Columns outside a run hold no text, in which rows would agree as well.
+        place = np.arange(before + 1) - (before - lead)[:, None]
+        found &= (place >= 0) & (place < n[:, None])
         edge = np.diff(np.pad(found, ((0, 0), (1, 1))).astype(np.int8), axis=1)
         row, first = np.nonzero(edge == 1)
         last = np.nonzero(edge == -1)[1] - 1

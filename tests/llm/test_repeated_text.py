@@ -32,7 +32,9 @@ def made_up_texts(seed, least):
     for _ in range(60):
         parts = [draw.choice([prose(draw.randint(0, 2 * least)), draw.choice(passages), draw.choice(passages)[draw.randint(0, 9) :]]) for _ in range(4)]
         texts.append("".join(parts))
-    return [*texts, texts[0], texts[0], None, None, "", "a" * (3 * least), "ab" * least, prose(least)]
+    # Equal ends, each a little too short or just long enough to count.
+    ends = [prose(least) + passages[0][-n:] for n in (least // 2, least - 1, least) for _ in range(2)]
+    return [*texts, *ends, texts[0], texts[0], None, None, "", "a" * (3 * least), "ab" * least, prose(least)]
 
 
 @pytest.mark.parametrize(("least", "group_rows"), [(50, 1024), (400, 1024), (80, 3)])
