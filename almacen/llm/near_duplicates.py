@@ -27,7 +27,6 @@ MIN_SIMILARITY = 0.8
 BANDS = 30
 BAND_ROWS = 6
 SMALL_GROUP = 32
-MAX_SPLITS = 3
 
 _FIRST_RANK = 0.125
 _LATEST = np.uint64(2**64 - 1)
@@ -164,25 +163,27 @@ def _similarity(left, right):
     return similarity(left, right)
 
 
-def _rarest(min_similarity: float):
-    """Enough shingles of a member that any text as similar as that shares one of them.
+def _shingles_in(sets):
+    @F.arrow_udf("array<int>")
+    def unpack(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for held in batches:
+            yield pa.array([np.frombuffer(x.as_buffer(), np.int32) for x in held], pa.list_(pa.int32()))
 
-    All members of a group take theirs in the same order: first those that the
-    leader lacks. What most of the group has in common comes last, so members
-    that share no more than that part company.
-    """
+    return unpack(sets)
 
-    @F.arrow_udf("array<int>")
-    def rarest(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        for members, leaders in batches:
-            found = []
-            for x, y in zip(members, leaders):
-                x, y = np.frombuffer(x.as_buffer(), np.uint32), np.frombuffer(y.as_buffer(), np.uint32)
-                enough = len(x) - math.ceil(min_similarity * len(x) - 1e-9) + 1
-                found.append(x[np.argsort(np.isin(x, y), kind="stable")[:enough]].view(np.int32))
-            yield pa.array(found, pa.list_(pa.int32()))
 
-    return rarest
+def rare_shingles(sets: DataFrame, min_similarity: float) -> DataFrame:
+    """member and shingle: enough of each member's shingles that any two similar members have one in common.
+
+    All members take theirs in the same order, the rarest first. What many
+    texts share comes last, so texts that share no more than that part company.
+    """
+    shingles = sets.select("member", F.explode(_shingles_in("member_set")).alias("shingle"))
+    counts = shingles.groupBy("shingle").agg(F.count("*").alias("n"))
+    ranked = shingles.join(counts, "shingle").groupBy("member").agg(F.array_sort(F.collect_list(F.struct("n", "shingle"))).alias("all"))
+    size = F.size("all")
+    enough = (size - F.ceil(min_similarity * size - F.lit(1e-9)) + 1).cast("int")
+    return ranked.select("member", F.explode(F.slice("all", 1, enough)["shingle"]).alias("shingle"))
 
 
 def connected_components(links: DataFrame, folder: str) -> DataFrame:
@@ -230,9 +231,10 @@ def near_duplicate_classes(
     left out; other columns are ignored.
 
     Texts with equal shingles are represented by one of them, and the texts of a
-    group are compared with one leader. Where some end up in other classes,
-    small groups are compared pair by pair and larger ones split, so that no
-    link is lost although groups are not multiplied out.
+    group are compared with one leader. Where some end up in other classes, a
+    small group is compared across classes; texts of larger ones are grouped
+    anew by their rare shingles first. No link is lost, although groups are not
+    multiplied out.
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/almacen/near-duplicates-{uuid.uuid4().hex[:12]}"
@@ -245,43 +247,48 @@ def near_duplicate_classes(
     prints = kept(texts.select("doc_id", _fingerprints(weighted, bands, band_rows)("text").alias("f")).select("doc_id", "f.*"), "prints")
     twins = kept(prints.where("a is not null").groupBy("a", "b").agg(F.min_by("bands", "doc_id").alias("bands"), F.min("doc_id").alias("twin")), "twins")
 
+    first = F.xxhash64("member")
+
     def led(groups: DataFrame, name: str) -> DataFrame:
         """Members of groups of two or more, each with its group's size and leader."""
-        leaders = groups.groupBy("group").agg(F.min_by("member", F.xxhash64("member")).alias("leader"), F.count("*").alias("n")).where("n > 1")
+        leaders = groups.groupBy("group").agg(F.min_by("member", first).alias("leader"), F.count("*").alias("n")).where("n > 1")
         return kept(groups.join(leaders, "group"), name)
 
-    members = led(twins.select(F.explode("bands").alias("group"), F.col("twin").alias("member")), "members-0")
+    members = led(twins.select(F.explode("bands").alias("group"), F.col("twin").alias("member")), "members")
     wanted = members.select(F.col("member").alias("doc_id")).distinct()
     sets = kept(texts.join(wanted, "doc_id").dropDuplicates(["doc_id"]).select("doc_id", _shingle_column(weighted)("text").alias("set")), "sets")
     set_of = lambda side: sets.select(F.col("doc_id").alias(side), F.col("set").alias(f"{side}_set"))
-    ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
-
-    links, classes, pairs = None, None, None
-    for split in range(MAX_SPLITS + 1):
-        led_pairs = members.where("member != leader").select(*ordered("member", "leader"))
-        pairs = kept((pairs.union(led_pairs) if pairs is not None else led_pairs).distinct(), f"pairs-{split}")
-        compared = pairs.join(set_of("a"), "a").join(set_of("b"), "b")
-        similar = kept(compared.where(_similarity(F.col("a_set"), F.col("b_set")) >= min_similarity).select("a", "b"), f"links-{split}")
-        links = links.union(similar) if links is not None else similar
-        classes = connected_components(links, f"{folder}/classes-{split}")
-
-        placed = members.join(classes.select(F.col("node").alias("member"), "component"), "member", "left")
-        placed = kept(placed.withColumn("class", F.coalesce("component", "member")).drop("component"), f"placed-{split}")
-        mixed = placed.groupBy("group").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least != most").select("group")
-        mixed = kept(placed.join(mixed, "group", "left_semi"), f"mixed-{split}")
-        if mixed.isEmpty():
-            break
-        near = mixed if split == MAX_SPLITS else mixed.where(F.col("n") <= small_group)
-        other = near.select("group", F.col("member").alias("other"), F.col("class").alias("other_class"))
-        pairs = near.join(other, "group").where("class != other_class and member < other").select(*ordered("member", "other"))
-        if split == MAX_SPLITS:
-            compared = pairs.distinct().join(set_of("a"), "a").join(set_of("b"), "b")
-            links = links.union(kept(compared.where(_similarity(F.col("a_set"), F.col("b_set")) >= min_similarity).select("a", "b"), "links-last"))
-            classes = connected_components(links, f"{folder}/classes-last")
-            break
-        large = mixed.where(F.col("n") > small_group).join(set_of("member"), "member").join(set_of("leader"), "leader")
-        rare = F.explode(_rarest(min_similarity)("member_set", "leader_set"))
-        members = led(large.select("group", "member", rare.alias("shingle")).select(F.xxhash64("group", "shingle").alias("group"), "member").distinct(), f"members-{split + 1}")
+
+    def similar(one: str, other: str, pairs: DataFrame) -> DataFrame:
+        compared = pairs.select(F.least(one, other).alias("a"), F.greatest(one, other).alias("b")).distinct().join(set_of("a"), "a").join(set_of("b"), "b")
+        return compared.where(_similarity(F.col("a_set"), F.col("b_set")) >= min_similarity).select("a", "b")
+
+    def joined(classes: DataFrame | None, links: DataFrame, name: str) -> DataFrame:
+        """Classes after more links, which are written first."""
+        links = kept(links, f"links-{name}")
+        known = links if classes is None else links.union(classes.select("node", "component"))
+        return connected_components(known, f"{folder}/classes-{name}")
+
+    def unsettled(groups: DataFrame, classes: DataFrame, name: str) -> DataFrame:
+        """Members of groups that hold several classes, with their own class and the leader's; groups of equal members count once."""
+        placed = groups.join(classes.withColumnRenamed("node", "member"), "member", "left").select("group", "member", "n", F.coalesce("component", "member").alias("class"))
+        held = placed.groupBy("group").agg(F.min("class").alias("least"), F.max("class").alias("most"), F.min_by("class", first).alias("main"), F.bit_xor(first).alias("held"), F.min("member").alias("one"))
+        mixed = held.where("least != most").groupBy("held", "one").agg(F.min(F.struct("group", "main")).alias("g")).select("g.*")
+        return kept(placed.join(mixed, "group"), name)
+
+    def across(groups: DataFrame) -> DataFrame:
+        """Pairs of different classes within a group; members of the main class do not meet each other."""
+        other = groups.select("group", F.col("member").alias("other"), F.col("class").alias("other_class"))
+        return groups.where("class != main").join(other, "group").where("class != other_class and (other_class = main or member < other)")
+
+    classes = joined(None, similar("member", "leader", members.where("member != leader")), "led")
+    mixed = unsettled(members, classes, "mixed")
+    large = mixed.where(F.col("n") > small_group).select("member").distinct().join(set_of("member"), "member")
+    regrouped = led(rare_shingles(large, min_similarity).select(F.col("shingle").alias("group"), "member"), "regrouped")
+    found = similar("member", "leader", regrouped.where("member != leader")).union(similar("member", "other", across(mixed.where(F.col("n") <= small_group))))
+    classes = joined(classes, found, "regrouped")
+    rest = unsettled(regrouped, classes, "rest")
+    classes = joined(classes, similar("member", "other", across(rest)), "rest")
 
     by_text = prints.select("doc_id", "a", "b").join(twins.select("a", "b", "twin"), ["a", "b"], "left")
     placed_docs = by_text.join(classes, F.col("twin") == F.col("node"), "left")
