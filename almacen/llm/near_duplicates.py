@@ -287,7 +287,8 @@ def near_duplicate_classes(
     regrouped = led(rare_shingles(large, min_similarity).select(F.col("shingle").alias("group"), "member"), "regrouped")
     found = similar("member", "leader", regrouped.where("member != leader")).union(similar("member", "other", across(mixed.where(F.col("n") <= small_group))))
     classes = joined(classes, found, "regrouped")
-    rest = unsettled(regrouped, classes, "rest")
+    # Near copies share many rare shingles; gathered by class, each pair meets once and not for every shingle.
+    rest = unsettled(regrouped, classes, "rest").select(F.col("main").alias("group"), "member", "class", "main").distinct()
     classes = joined(classes, similar("member", "other", across(rest)), "rest")
 
     by_text = prints.select("doc_id", "a", "b").join(twins.select("a", "b", "twin"), ["a", "b"], "left")
