@@ -50,4 +50,6 @@ def parse_int(c: str | Column) -> Column:
     ``3.0`` gives 3 and ``-3.9`` gives -3; words such as ``two`` give NULL.
     """
     c = _col(c)
-    return F.when(c.rlike(DECIMAL_TEXT), c.try_cast("decimal(38,6)").try_cast("int"))
+    # The fraction is cut from the text, since a cast would round a long one up.
+    whole = F.regexp_replace(c, r"^([+-]?)(\d*)\.\d*$", "$10$2")
+    return F.when(c.rlike(DECIMAL_TEXT), whole.try_cast("decimal(38,6)").try_cast("int"))

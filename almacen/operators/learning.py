@@ -79,13 +79,11 @@ def segment_model_data(fact: DataFrame, dim_cliente: DataFrame) -> DataFrame:
     """Customers of the dimension with their behaviour and a label where known.
 
     ``etiqueta`` is 1.0 for Premium, 0.0 for Retail and NULL for a missing or
-    unknown segment. Customers without sales have zero behaviour.
+    unknown segment. Customers without sales count as a year away, with no purchases.
     """
     feats = customer_features(fact)
     base = dim_cliente.select("customer_key", "segmento").join(feats, "customer_key", "left")
-    base = base.fillna(0.0, subset=[c for c in PROFILE]).fillna(
-        {"recencia_dias": 365}
-    )
+    base = base.fillna({"recencia_dias": 365}).fillna(0.0, subset=PROFILE)
     label = F.when(F.col("segmento") == "Premium", 1.0).when(F.col("segmento") == "Retail", 0.0)
     return base.withColumn("etiqueta", label)
 

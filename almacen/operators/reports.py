@@ -225,9 +225,9 @@ def ventas_fin_de_semana(fact: DataFrame, dim_fecha: DataFrame) -> DataFrame:
     out = joined.groupBy("es_fin_de_semana").agg(
         _sum_money().alias("monto_total"), F.count(F.lit(1)).alias("dias")
     )
-    return out.withColumn(
-        "promedio_diario", F.round(F.col("monto_total") / F.col("dias"), 2).cast("decimal(38,2)")
-    ).orderBy("es_fin_de_semana")
+    # Narrower types leave the quotient ten decimals, enough to round it only once.
+    mean = F.col("monto_total").cast("decimal(28,4)") / F.col("dias").cast("decimal(5,0)")
+    return out.withColumn("promedio_diario", F.round(mean, 2).cast("decimal(38,2)")).orderBy("es_fin_de_semana")
 
 
 def ventas_por_dia_semana(fact: DataFrame, dim_fecha: DataFrame) -> DataFrame:

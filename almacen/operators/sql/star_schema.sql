@@ -30,7 +30,7 @@ productos_c AS (
               THEN TRY_CAST(precio_unitario AS DECIMAL(10,2)) END AS precio_unitario,
          trim(proveedor, ' ') AS proveedor,
          CASE WHEN regexp_full_match(stock_actual, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-              THEN TRY_CAST(trunc(TRY_CAST(stock_actual AS DECIMAL(38,6))) AS INTEGER) END AS stock_actual,
+              THEN TRY_CAST(trunc(TRY_CAST(regexp_replace(stock_actual, '^([+-]?)([0-9]*)[.][0-9]*$', '\10\2') AS DECIMAL(38,6))) AS INTEGER) END AS stock_actual,
          _source_file,
          row_number() OVER (PARTITION BY product_id ORDER BY _landed_at, _record_no) AS rn
   FROM productos_raw
@@ -55,7 +55,7 @@ silver_pedidos AS (SELECT * FROM pedidos_first WHERE coalesce(total_pedido >= 0,
 detalle_c AS (
   SELECT order_item_id, order_id, product_id,
          CASE WHEN regexp_full_match(cantidad, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-              THEN TRY_CAST(trunc(TRY_CAST(cantidad AS DECIMAL(38,6))) AS INTEGER) END AS cantidad,
+              THEN TRY_CAST(trunc(TRY_CAST(regexp_replace(cantidad, '^([+-]?)([0-9]*)[.][0-9]*$', '\10\2') AS DECIMAL(38,6))) AS INTEGER) END AS cantidad,
          CASE WHEN regexp_full_match(precio_unitario, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
               THEN TRY_CAST(precio_unitario AS DECIMAL(10,2)) END AS precio_unitario,
          CASE WHEN regexp_full_match(descuento, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')

@@ -17,6 +17,8 @@ from almacen.model import ENTITIES, stored_type
 from almacen.sources.landing import type_records
 from almacen.streaming.layout import Layout, batch_dir
 
+# Back-filled files carry old times; by default those a week older than the newest would be skipped.
+MAX_FILE_AGE = "36500d"
 _MAX_CSV_COLUMNS = 64
 
 
@@ -104,7 +106,7 @@ def record_table_stream(spark: SparkSession, path: str, entity: str, max_files_p
         [f"`{c}` {'bigint' if c.endswith('_id') else 'string'}" for c in text_cols]
         + ["_source_file string", "_landed_at timestamp", "_record_no int"]
     )
-    rows = spark.readStream.schema(ddl).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
+    rows = spark.readStream.schema(ddl).option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE).parquet(path)
     fields = F.create_map(*[x for c in text_cols for x in (F.lit(c), F.col(c).cast("string"))])
     return rows.select(
         F.col("_source_file").alias("_file"), F.col("_landed_at").alias("_landed"), "_record_no", fields.alias("fields")
@@ -122,7 +124,7 @@ def file_stream(
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE)
         .load(f"{landing_dir.rstrip('/')}/{entity}")
     )
     return parse_files(files, ENTITIES[entity].file_format, source_prefix)
