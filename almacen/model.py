@@ -15,8 +15,9 @@ from almacen.operators.quality import DROP, FAIL, WARN, Rule
 LINEAGE_COLUMNS = ("_source_file", "_landed_at", "_record_no")
 # Columns the bronze layer adds; silver drops them.
 INGEST_COLUMNS = ("_rescued_data", "_ingest_timestamp", "_source_file", "_landed_at", "_record_no")
-# Arrival order of records: file landing time, then position in the file.
-ARRIVAL_ORDER = ("_landed_at", "_record_no")
+# Arrival order of records: file landing time, then position in the file, then
+# the file's name for files that landed at the same moment.
+ARRIVAL_ORDER = ("_landed_at", "_record_no", "_source_file")
 
 EMAIL_PATTERN = "^[A-Za-z0-9._%+-]+@[A-Za-z0-9.-]+[.][A-Za-z]{2,}$"
 

@@ -7,11 +7,13 @@ resends that lost to an earlier version, late arrivals and per-file outcomes.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almacen.functions.parsing import parse_date
-from almacen.model import ENTITIES, LINEAGE_COLUMNS, RULES
+from almacen.model import ARRIVAL_ORDER, ENTITIES, LINEAGE_COLUMNS, RULES
 from almacen.operators.cleanse import CLEANERS
 from almacen.operators.dedup import first_seen
 from almacen.operators.quality import DROP, passes
@@ -100,7 +102,7 @@ def reenvios_descartados(raw: DataFrame, entity: str) -> DataFrame:
 
 def llegadas_tardias(pedidos_raw: DataFrame, min_days: int = 7) -> DataFrame:
     """Orders whose first record landed ``min_days`` or more after the order date."""
-    first = first_seen(pedidos_raw.select("order_id", "fecha_pedido", "_landed_at", "_record_no"), "order_id")
+    first = first_seen(pedidos_raw.select("order_id", "fecha_pedido", *ARRIVAL_ORDER), "order_id")
     out = first.select(
         "order_id",
         parse_date("fecha_pedido").alias("fecha_pedido"),
@@ -111,7 +113,7 @@ def llegadas_tardias(pedidos_raw: DataFrame, min_days: int = 7) -> DataFrame:
 
 def lineas_antes_del_pedido(detalle_raw: DataFrame, pedidos_raw: DataFrame) -> DataFrame:
     """Lines whose first record landed before their order's first record."""
-    lines = first_seen(detalle_raw.select("order_item_id", "order_id", "_landed_at", "_record_no"), "order_item_id")
+    lines = first_seen(detalle_raw.select("order_item_id", "order_id", *ARRIVAL_ORDER), "order_item_id")
     orders = pedidos_raw.groupBy("order_id").agg(F.min("_landed_at").alias("llegada_pedido"))
     joined = lines.join(orders, "order_id")
     return joined.where(F.col("_landed_at") < F.col("llegada_pedido")).select(
@@ -164,16 +166,20 @@ def ingest_lineage(archivos: DataFrame, raws: dict[str, DataFrame]) -> DataFrame
 
 
 def monitor_archivos_landing(archivos: DataFrame, raws: dict[str, DataFrame]) -> DataFrame:
-    """Files, records and bytes landed per entity and UTC day."""
-    files = archivos.groupBy("entidad", utc_date("_landed_at").alias("dia")).agg(
-        F.count(F.lit(1)).alias("archivos"), F.sum("bytes").cast("bigint").alias("bytes")
+    """Files, bytes and the records those files held, per entity and UTC day of landing."""
+    records = reduce(
+        DataFrame.unionByName,
+        [
+            raw.groupBy("_source_file").agg(F.count(F.lit(1)).alias("registros")).withColumn("entidad", F.lit(entity))
+            for entity, raw in raws.items()
+        ],
     )
-    records = None
-    for entity, raw in raws.items():
-        r = raw.groupBy(utc_date("_landed_at").alias("dia")).agg(F.count(F.lit(1)).alias("registros"))
-        r = r.withColumn("entidad", F.lit(entity))
-        records = r if records is None else records.unionByName(r)
-    joined = files.join(records, ["entidad", "dia"], "left")
-    return joined.select(
-        "entidad", "dia", "archivos", F.coalesce("registros", F.lit(0).cast("bigint")).alias("registros"), "bytes"
+    return (
+        archivos.join(records, ["entidad", "_source_file"], "left")
+        .groupBy("entidad", utc_date("_landed_at").alias("dia"))
+        .agg(
+            F.count(F.lit(1)).alias("archivos"),
+            F.coalesce(F.sum("registros"), F.lit(0)).cast("bigint").alias("registros"),
+            F.sum("bytes").cast("bigint").alias("bytes"),
+        )
     )

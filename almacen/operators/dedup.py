@@ -1,17 +1,16 @@
 """First-seen deduplication by key.
 
 Each key keeps the first record in arrival order; later versions never replace
-it. The batch form is one aggregation: ``min`` over a struct that leads with the
-arrival columns picks the earliest record whole. Spark computes it partially on
-each map task before the shuffle, so a key with millions of records is reduced
-where it is read and never gathered into one task.
+it. Spark keeps only the first row of each key on every map task before the
+shuffle, so a key with millions of records is reduced where it is read. Columns
+that a report does not use are pruned down to the scan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almacen.model import ARRIVAL_ORDER
@@ -23,8 +22,5 @@ def first_seen(df: DataFrame, key: str, order: Sequence[str] = ARRIVAL_ORDER) ->
     Verbatim repeats share their arrival position and count once. Column order
     is kept.
     """
-    rest = [c for c in df.columns if c != key and c not in order]
-    earliest = F.min(F.struct(*order, *rest)).alias("_first")
-    return df.groupBy(key).agg(earliest).select(
-        *[F.col(key) if c == key else F.col(f"_first.{c}").alias(c) for c in df.columns]
-    )
+    arrivals = Window.partitionBy(key).orderBy(*order)
+    return df.withColumn("_arrival", F.row_number().over(arrivals)).where("_arrival = 1").drop("_arrival")

@@ -43,16 +43,18 @@ def conjuntos_frecuentes(fact: DataFrame, min_orders: int = 20) -> DataFrame:
 
 
 def pares_productos_frecuentes(fact: DataFrame, min_orders: int = 20) -> DataFrame:
-    """Product pairs bought together in at least ``min_orders`` orders, with support."""
-    model, n = fit_fpgrowth(fact, min_orders)
-    pairs = model.freqItemsets.where((F.size("items") == 2) & (F.col("freq") >= min_orders))
-    items = F.array_sort("items")
-    return pairs.select(
-        items[0].alias("producto_a"),
-        items[1].alias("producto_b"),
-        F.col("freq").cast("bigint").alias("pedidos"),
-        (F.col("freq") / F.lit(n)).cast("double").alias("soporte"),
-    ).orderBy(F.desc("pedidos"), "producto_a", "producto_b")
+    """Product pairs bought together in at least ``min_orders`` orders, with support.
+
+    Products that are not in that many orders themselves are left out before
+    pairs are formed, and pairs are formed within an order's own products only.
+    """
+    bought = fact.select("order_id", "product_key").distinct()
+    frequent = bought.groupBy("product_key").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
+    orders = baskets(bought.join(frequent, "product_key", "left_semi")).select("items", F.posexplode("items").alias("i", "producto_a"))
+    pairs = orders.select("producto_a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("producto_b"))
+    counts = pairs.groupBy("producto_a", "producto_b").agg(F.count("*").alias("pedidos")).where(F.col("pedidos") >= min_orders)
+    n = bought.agg(F.count_distinct("order_id")).scalar()
+    return counts.withColumn("soporte", F.col("pedidos") / n).orderBy(F.desc("pedidos"), "producto_a", "producto_b")
 
 
 def recomendaciones_productos(

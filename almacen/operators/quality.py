@@ -43,10 +43,6 @@ class Rule:
         return F.lit(f"expectation {self.name} failed on table {self.table}: {self.predicate}")
 
 
-class ExpectationFailed(RuntimeError):
-    """Raised when a fail rule is violated while publishing a table."""
-
-
 def _by_severity(rules: list[Rule], severity: str) -> list[Rule]:
     return [r for r in rules if r.severity == severity]
 
@@ -118,17 +114,3 @@ def rule_counts(df: DataFrame, rules: list[Rule]) -> DataFrame:
         ]
     )
     return counts.select(F.inline(rows))
-
-
-def observe_rules(df: DataFrame, rules: list[Rule], name: str):
-    """Attach warn/drop/fail counters to ``df`` as observed metrics.
-
-    Returns ``(observed_df, observation)``; the counts are available from the
-    observation once an action over ``observed_df`` has finished.
-    """
-    from pyspark.sql import Observation
-
-    obs = Observation(name)
-    metrics = [F.count(F.lit(1)).alias("rows")]
-    metrics += [F.count_if(~r.ok()).alias(r.name) for r in rules]
-    return df.observe(obs, *metrics), obs

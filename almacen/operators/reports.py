@@ -133,16 +133,20 @@ def report_totals_check(fact: DataFrame, dim_producto: DataFrame, dim_cliente: D
     totals may be lower by the sales of products or customers absent from
     their dimension.
     """
-    def total(df: DataFrame) -> Column:
-        return df.agg(_sum_money().alias("t")).scalar()
-
-    kpi = kpi_resumen(fact).select("monto_total").scalar()
-    return fact.sparkSession.range(1).select(
-        total(ventas_por_mes(fact, dim_fecha)).alias("por_mes"),
-        total(ventas_por_canal(fact)).alias("por_canal"),
-        kpi.alias("kpi"),
-        total(ventas_por_categoria(fact, dim_producto)).alias("por_categoria"),
-        total(customer_groups(fact, dim_cliente)).alias("por_cliente"),
+    keys = ["date_key", "product_key", "customer_key"]
+    sales = fact.groupBy(*keys).agg(F.sum("monto_total").alias("monto_total"))
+    for key, known in zip(keys, (F.broadcast(dim_fecha.select("date_key")), dim_producto.select("product_key"), dim_cliente.select("customer_key"))):
+        sales = sales.join(known.withColumn(f"has_{key}", F.lit(True)), key, "left")
+
+    def total(key: str) -> Column:
+        return F.sum(F.when(F.col(f"has_{key}"), F.col("monto_total"))).cast(MONEY)
+
+    return sales.agg(
+        total("date_key").alias("por_mes"),
+        _sum_money().alias("por_canal"),
+        _sum_money().alias("kpi"),
+        total("product_key").alias("por_categoria"),
+        total("customer_key").alias("por_cliente"),
     )
 
 

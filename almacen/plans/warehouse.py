@@ -13,7 +13,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from almacen.model import RULES
 from almacen.operators import cleanse, star
+from almacen.operators.quality import DROP, passes
 
 
 @dataclass
@@ -56,6 +58,11 @@ class Warehouse:
     def silver(self, entity: str) -> DataFrame:
         return getattr(self, entity)
 
+    def unguarded(self, entity: str) -> DataFrame:
+        """Silver rows by the drop rules alone: breaking a fail rule does not stop whoever lists violations."""
+        drops = [r for r in RULES[entity] if r.severity == DROP]
+        return self.silver_candidates(entity).where(passes(drops))
+
     # gold
     @cached_property
     def dim_cliente(self) -> DataFrame:
@@ -76,13 +83,13 @@ class Warehouse:
     def gold_candidates(self, table: str) -> DataFrame:
         """Rows a gold table's rules see: before its drop and fail rules."""
         if table == "dim_cliente":
-            return star.dim_cliente_candidates(self.clientes)
+            return star.dim_cliente_candidates(self.unguarded("clientes"))
         if table == "dim_producto":
-            return star.dim_producto_candidates(self.productos)
+            return star.dim_producto_candidates(self.unguarded("productos"))
         if table == "dim_fecha":
-            return star.dim_fecha_candidates(self.pedidos)
+            return star.dim_fecha_candidates(self.unguarded("pedidos"))
         if table == "fact_ventas":
-            return star.fact_ventas_candidates(self.detalle_pedidos, self.pedidos)
+            return star.fact_ventas_candidates(self.unguarded("detalle_pedidos"), self.unguarded("pedidos"))
         raise KeyError(table)
 
     def table(self, name: str) -> DataFrame:

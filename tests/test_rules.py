@@ -181,3 +181,20 @@ def test_no_python_udf_in_report_plans(spark):
     w = warehouse(spark, pedidos=[order(1)], detalle=[line(1, 1)])
     plan = reports.ventas_por_categoria(w.fact_ventas, w.dim_producto)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan and "CartesianProduct" not in plan
+
+
+def test_listing_a_missing_key_does_not_stop_the_listing(spark):
+    from almacen.plans.quality import expect_fail, quality_report
+
+    w = warehouse(spark, pedidos=[order(None), order(1)], detalle=[line(1, 1)])
+    assert ("pedidos", "pk_order_id_not_null", None) in [tuple(r) for r in expect_fail(w).collect()]
+    counts = {r["regla"]: (r["aprobadas"], r["fallidas"]) for r in quality_report(w).collect()}
+    assert counts["pk_order_id_not_null"] == (1, 1)
+
+
+def test_reports_read_only_the_columns_they_use(spark, small_dir):
+    from almacen import jobs
+
+    plan = jobs.kpi_resumen(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    for unused in ("canal_venta", "estado_pedido", "cupon"):
+        assert unused not in plan
