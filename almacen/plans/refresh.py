@@ -2,10 +2,14 @@
 
 Layers run in order. The four bronze streams run concurrently, each on its own
 Spark thread, and stop once no new file is left (``availableNow``); then the
-four silver streams; then every gold table is recomputed from silver and
-published as a new version. A fail rule stops the refresh; what earlier
-batches and versions committed stays readable. Running it again with no new
-files changes no table.
+four silver streams; then every gold table whose silver batches are not all in
+its current version is recomputed and published as a new version. So a refresh
+that stopped anywhere is completed by the next one, and one without new files
+changes no table. A fail rule stops the refresh; what earlier batches and
+versions committed stays readable.
+
+A rebuild runs the same layers in a new folder under the root, with fresh
+checkpoints, and readers move to it only once it is complete.
 """
 
 from __future__ import annotations
@@ -15,106 +19,137 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.model import ENTITIES, RULES
+from almacen.model import ENTITIES, RULES, TABLE_KEYS
 from almacen.operators import star
-from almacen.operators.quality import rule_counts
-from almacen.streaming import bronze, gold, silver
+from almacen.operators.quality import DROP, enforce, rule_counts, violations
+from almacen.streaming import bronze, gold, silver, versions
 from almacen.streaming.layout import Layout
 
-GOLD_TABLES = ("dim_cliente", "dim_producto", "dim_fecha", "fact_ventas")
+# Silver tables behind each gold table.
+GOLD_SOURCES = {
+    "dim_cliente": ("clientes",),
+    "dim_producto": ("productos",),
+    "dim_fecha": ("pedidos",),
+    "fact_ventas": ("detalle_pedidos", "pedidos"),
+}
 
 
-def _await(queries) -> int:
-    """Wait for every query; returns the number of input rows they took."""
-    errors, rows = [], 0
+def active(spark: SparkSession, root: str) -> Layout:
+    """The folders readers use: those of the last complete rebuild, or of the root itself."""
+    rebuilt = versions.latest(spark, f"{root}/rebuilds")[1]
+    return Layout(f"{root}/{rebuilt}" if rebuilt else root)
+
+
+def _await(queries) -> None:
+    """Wait for every query; the first error is raised once all have ended."""
+    errors = []
     for q in queries:
         try:
             q.awaitTermination()
         except Exception as err:
             errors.append(err)
-        rows += sum(p.get("numInputRows", 0) for p in (q.recentProgress or []))
     if errors:
         raise errors[0]
-    return rows
 
 
-def run_bronze(spark: SparkSession, landing_dir: str, layout: Layout, source: str = "files") -> int:
+def run_bronze(
+    spark: SparkSession, landing_dir: str, layout: Layout, source: str = "files", options: dict[str, dict[str, str]] | None = None
+) -> None:
     """Land every entity's new input: ``files`` (CSV/JSON) or ``records`` (record tables)."""
     queries = []
     for e in ENTITIES:
+        own = (options or {}).get(e)
         if source == "files":
-            stream = bronze.file_stream(spark, landing_dir, e)
-            headers = ENTITIES[e].file_format == "csv"
+            stream = bronze.file_stream(spark, landing_dir, e, options=own)
         else:
             stream = bronze.record_table_stream(spark, f"{landing_dir.rstrip('/')}/{e}", e)
-            headers = False
-        queries.append(bronze.start(spark, stream, layout, e, headers))
-    return _await(queries)
+        queries.append(bronze.start(spark, stream, layout, e, options=own))
+    _await(queries)
+
+
+def run_silver(spark: SparkSession, layout: Layout, run: str = "") -> None:
+    _await([silver.start(spark, layout, e, run) for e in ENTITIES])
+
+
+def gold_candidates(spark: SparkSession, layout: Layout, table: str) -> DataFrame:
+    """Rows of a gold table before its rules, from the current silver tables."""
+    build = {
+        "dim_cliente": star.dim_cliente_candidates,
+        "dim_producto": star.dim_producto_candidates,
+        "dim_fecha": star.dim_fecha_candidates,
+        "fact_ventas": star.fact_ventas_candidates,
+    }[table]
+    return build(*[silver.read_silver(spark, layout, e) for e in GOLD_SOURCES[table]])
+
+
+def run_gold(spark: SparkSession, layout: Layout, run: str = "") -> list[str]:
+    """Publish the gold tables that lack silver batches; returns their names."""
+    taken = {e: silver.batches(spark, layout, e) for e in ENTITIES}
+    published = []
+    for table, sources in GOLD_SOURCES.items():
+        covers = ",".join(f"{e}={taken[e]}" for e in sources)
+        if gold.covered(spark, layout.gold(table)) == covers:
+            continue
+        rows = gold_candidates(spark, layout, table).persist()
+        try:
+            rule_counts(rows, RULES[table]).select(
+                F.lit(run).alias("ejecucion"), F.lit(None).cast("long").alias("lote"), "*"
+            ).write.mode("append").parquet(f"{layout.metrics()}/{table}")
+            drops = [r for r in RULES[table] if r.severity == DROP]
+            if drops:
+                # Gold is recomputed whole, so each version has its own rejected rows.
+                rejected = violations(rows, drops, TABLE_KEYS[table])
+                gold.publish(spark, rejected, layout.quarantine(table), covers)
+            gold.publish(spark, enforce(rows, RULES[table]), layout.gold(table), covers)
+        finally:
+            rows.unpersist()
+        published.append(table)
+    return published
+
+
+def _run_layers(spark: SparkSession, landing_dir: str, layout: Layout, source: str, options) -> str:
+    run = uuid.uuid4().hex[:12]
+    run_bronze(spark, landing_dir, layout, source, options)
+    run_silver(spark, layout, run)
+    run_gold(spark, layout, run)
+    return run
 
 
-def run_silver(spark: SparkSession, layout: Layout, run: str = "") -> int:
-    """Run the silver streams; returns the number of bronze rows they took."""
-    started = [
-        silver.start(spark, layout, e, run) for e in ENTITIES if bronze.read_schema(spark, layout.schema(e))
-    ]
-    return _await(started)
-
-
-def gold_tables(spark: SparkSession, layout: Layout) -> dict[str, DataFrame]:
-    """Gold tables computed from the current silver tables (with their rules)."""
-    s = {e: silver.read_silver(spark, layout, e) for e in ENTITIES}
-    return {
-        "dim_cliente": star.dim_cliente(s["clientes"]),
-        "dim_producto": star.dim_producto(s["productos"]),
-        "dim_fecha": star.dim_fecha(s["pedidos"]),
-        "fact_ventas": star.fact_ventas(s["detalle_pedidos"], s["pedidos"]),
-    }
-
-
-def run_gold(spark: SparkSession, layout: Layout, run: str = "") -> None:
-    s = {e: silver.read_silver(spark, layout, e) for e in ENTITIES}
-    candidates = {
-        "dim_cliente": star.dim_cliente_candidates(s["clientes"]),
-        "dim_producto": star.dim_producto_candidates(s["productos"]),
-        "dim_fecha": star.dim_fecha_candidates(s["pedidos"]),
-        "fact_ventas": star.fact_ventas_candidates(s["detalle_pedidos"], s["pedidos"]),
-    }
-    for table, df in gold_tables(spark, layout).items():
-        counts = rule_counts(candidates[table], RULES[table])
-        counts.select(F.lit(run).alias("ejecucion"), F.lit(None).cast("long").alias("lote"), "*").write.mode(
-            "append"
-        ).parquet(f"{layout.metrics()}/{table}")
-        gold.publish(spark, df, layout.gold(table))
-
-
-def refresh(spark: SparkSession, landing_dir: str, root: str, source: str = "files") -> str:
+def refresh(
+    spark: SparkSession, landing_dir: str, root: str, source: str = "files", options: dict[str, dict[str, str]] | None = None
+) -> str:
     """Run one refresh over ``landing_dir`` with state under ``root``; returns the run id.
 
     ``source`` says what the landing folder holds per entity: ``files`` (CSV
-    and JSON files) or ``records`` (Parquet record tables).
+    and JSON files) or ``records`` (Parquet record tables). ``options`` gives
+    reader options per entity, such as ``{"productos": {"sep": ";"}}``.
     """
-    layout = Layout(root)
-    run = uuid.uuid4().hex[:12]
-    run_bronze(spark, landing_dir, layout, source)
-    taken = run_silver(spark, layout, run)
-    # Without new silver rows gold would not change: keep the current versions.
-    if taken or any(gold.current_version(spark, layout.gold(t)) is None for t in GOLD_TABLES):
-        run_gold(spark, layout, run)
+    return _run_layers(spark, landing_dir, active(spark, root), source, options)
+
+
+def rebuild(
+    spark: SparkSession, landing_dir: str, root: str, source: str = "files", options: dict[str, dict[str, str]] | None = None
+) -> str:
+    """Reprocess every landed file from the start; readers keep the old tables until all new ones are published."""
+    name = f"rebuild-{uuid.uuid4().hex[:12]}"
+    run = _run_layers(spark, landing_dir, Layout(f"{root}/{name}"), source, options)
+    log = f"{root}/rebuilds"
+    versions.append(spark, log, versions.latest(spark, log)[0] + 1, name)
     return run
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
-    return gold.read(spark, Layout(root).gold("fact_ventas"))
+    return gold.read(spark, active(spark, root).gold("fact_ventas"))
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every table of the three layers: ``capa, tabla, filas``."""
-    layout = Layout(root)
+    layout = active(spark, root)
     frames = []
     for e in ENTITIES:
         frames.append(bronze.read_bronze(spark, layout, e).select(F.lit("bronze").alias("capa"), F.lit(f"{e}_raw").alias("tabla")))
         frames.append(silver.read_silver(spark, layout, e).select(F.lit("silver").alias("capa"), F.lit(e).alias("tabla")))
-    for t in GOLD_TABLES:
+    for t in GOLD_SOURCES:
         frames.append(gold.read(spark, layout.gold(t)).select(F.lit("gold").alias("capa"), F.lit(t).alias("tabla")))
     union = frames[0]
     for f in frames[1:]:
@@ -124,7 +159,7 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_key_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct keys of each silver table: ``tabla, filas, claves``."""
-    layout = Layout(root)
+    layout = active(spark, root)
     frames = [
         silver.read_silver(spark, layout, e).agg(
             F.lit(e).alias("tabla"), F.count(F.lit(1)).alias("filas"), F.count_distinct(ENTITIES[e].key).alias("claves")

@@ -1,76 +1,117 @@
 """Bronze: land CSV and JSON files incrementally with stored types and lineage.
 
-Each landed file is read whole (its records are numbered by position, and a
-JSON file is one array), so ingestion scales with the number of files. CSV
-columns bind by header name, never by position. The stored schema of the
-entity is kept under the layout's root and only ever widened: a column first
-seen in a later file is appended, and older rows read it as NULL.
+CSV columns bind by header name, never by position. A CSV file is parsed by
+Spark's reader, so quoted line breaks, blank lines and any number of columns are
+fine; with the reader option ``multiLine`` set to false, large files without
+quoted line breaks are split over tasks. A JSON file is one array and is read
+whole by one task; one that breaks off is kept as a single row without values,
+numbered 0, with its text in ``_rescued_data``.
+
+The stored schema of an entity starts with the model's columns and is only ever
+widened: a column first seen in a later file is appended, and older rows read it
+as NULL.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from almacen.model import ENTITIES, stored_type
 from almacen.sources.landing import type_records
+from almacen.streaming import versions
 from almacen.streaming.layout import Layout, batch_dir
 
 # Back-filled files carry old times; by default those a week older than the newest would be skipped.
 MAX_FILE_AGE = "36500d"
-_MAX_CSV_COLUMNS = 64
+# Quotes inside quoted fields are doubled, and white space is data.
+CSV_OPTIONS = {"multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
+_BROKEN = "_corrupt_record"
 
-def parse_files(files: DataFrame, file_format: str, source_prefix: str = "/landing") -> DataFrame:
-    """Whole-text files to one row per record: ``_file, _landed, _record_no, fields``.
 
-    ``fields`` maps column name to the value's text. Records are numbered from
-    1 in file order; ``_file`` is the file's path below the landing folder,
-    under ``source_prefix`` (``/landing/<entity>/<file>``).
-    """
+def _landed_file(source_prefix: str):
+    """The file's path below the landing folder, under source_prefix, and its landing time."""
     relative = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
-    base = files.select(
+    return [
         F.concat(F.lit(source_prefix.rstrip("/") + "/"), relative).alias("_file"),
         F.col("_metadata.file_modification_time").alias("_landed"),
-        F.col("value"),
-    )
-    if file_format == "json":
-        records = base.select(
-            "_file", "_landed", F.posexplode(F.from_json("value", "array<map<string,string>>")).alias("_pos", "fields")
-        )
-        return records.select("_file", "_landed", (F.col("_pos") + 1).cast("int").alias("_record_no"), "fields")
-    lines = base.select(
+    ]
+
+
+def parse_json(files: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
+    """Whole-text files (``_file, _landed, value``) to one row per array element."""
+    records = F.from_json("value", "array<map<string,string>>", options)
+    rows = files.withColumn("records", records).select(
         "_file",
         "_landed",
-        F.split(F.regexp_replace("value", "\r?\n$", ""), "\r?\n").alias("lines"),
-    )
-    header = F.split(F.col("lines")[0], ",")
-    body = lines.select(
-        "_file", "_landed", header.alias("header"), F.posexplode(F.slice("lines", 2, 1 << 30)).alias("_pos", "line")
+        F.when(F.col("records").isNull(), F.col("value")).alias("broken"),
+        F.posexplode(F.coalesce("records", F.array(F.lit(None).cast("map<string,string>")))).alias("pos", "fields"),
     )
-    wide = ", ".join(f"c{i} string" for i in range(_MAX_CSV_COLUMNS))
-    values = F.from_csv("line", wide, {"mode": "PERMISSIVE"})
-    parsed = body.select("_file", "_landed", "header", "_pos", values.alias("v"))
-    as_array = F.array(*[F.col(f"v.c{i}") for i in range(_MAX_CSV_COLUMNS)])
-    fields = F.map_from_arrays(F.col("header"), F.slice(as_array, 1, F.size("header")))
-    return parsed.select("_file", "_landed", (F.col("_pos") + 1).cast("int").alias("_record_no"), fields.alias("fields"))
+    number = F.when(F.col("broken").isNull(), F.col("pos") + 1).otherwise(0).cast("int")
+    return rows.select("_file", "_landed", number.alias("_record_no"), "fields", "broken")
 
 
-def read_schema(spark: SparkSession, path: str) -> dict[str, str]:
-    """The stored schema (column to type, in stored order); empty if none yet."""
-    try:
-        rows = spark.read.schema("ordinal int, columna string, tipo string").json(path).orderBy("ordinal").collect()
-    except Exception as err:  # the folder does not exist before the first batch
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return {}
-        raise
-    return {r["columna"]: r["tipo"] for r in rows}
+def read_csv(spark: SparkSession, paths: list[str], width: int, source_prefix: str, options: dict[str, str] | None = None) -> DataFrame:
+    """Records of CSV files as ``_file, _landed, _record_no, fields``, numbered in file order.
+
+    ``width`` is the expected number of columns; wider files are read again with
+    room for all of theirs. A file may be split: its blocks are counted first,
+    and only one row for every block is broadcast.
+    """
+    settings = {**CSV_OPTIONS, **(options or {}), "header": "false", "columnNameOfCorruptRecord": _BROKEN}
+    separator = settings.get("sep", settings.get("delimiter", ","))
+    while True:
+        columns = [f"c{i}" for i in range(width)]
+        schema = ", ".join(f"{c} string" for c in [*columns, _BROKEN])
+        lines = spark.read.options(**settings).schema(schema).csv(paths).select(
+            *_landed_file(source_prefix),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("seq"),
+            F.array(*columns).alias("row"),
+            F.col(_BROKEN).alias("line"),
+        )
+        blocks = lines.groupBy("_file", "block").agg(
+            F.min("seq").alias("first"), F.count("*").alias("n"), F.min_by(F.struct("row", "line"), "seq").alias("top")
+        )
+        found = blocks.orderBy("_file", "block").collect()
+        headers = [b["top"]["line"] for b in found if b["block"] == 0]
+        widest = max([h.count(separator) + 1 for h in headers if h], default=0)
+        if widest <= width:
+            break
+        width = widest
+    places, before = [], 0
+    for b in found:
+        if b["block"] == 0:
+            header, before = _header(b["top"]["row"]), 0
+        places.append((b["_file"], b["block"], before - b["first"], header))
+        before += b["n"]
+    table = spark.createDataFrame(places, "_file string, block long, shift long, header array<string>")
+    placed = lines.join(F.broadcast(table), ["_file", "block"]).withColumn("_record_no", (F.col("seq") + F.col("shift")).cast("int"))
+    fields = F.map_from_arrays("header", F.slice("row", 1, F.size("header")))
+    return placed.where("_record_no > 0").select("_file", "_landed", "_record_no", fields.alias("fields"), F.lit(None).cast("string").alias("broken"))
+
+
+def _header(row: list[str | None]) -> list[str]:
+    """Column names of a header row; unnamed ones between others are called after their position."""
+    named = max((i + 1 for i, name in enumerate(row) if name), default=0)
+    return [name or f"_c{i}" for i, name in enumerate(row[:named])]
+
+
+def read_schema(spark: SparkSession, path: str, entity: str) -> dict[str, str]:
+    """The stored schema (column to type, in stored order); the model's columns if none is stored yet."""
+    stored = versions.latest(spark, path)[1]
+    return json.loads(stored) if stored else dict(ENTITIES[entity].stored_types)
 
 
 def write_schema(spark: SparkSession, path: str, schema: dict[str, str]) -> None:
-    rows = [(i + 1, c, t) for i, (c, t) in enumerate(schema.items())]
-    spark.createDataFrame(rows, "ordinal int, columna string, tipo string").coalesce(1).write.mode("overwrite").json(path)
+    """Store a changed schema as the next version."""
+    version, stored = versions.latest(spark, path)
+    if stored is None or json.loads(stored) != schema:
+        versions.append(spark, path, version + 1, json.dumps(schema))
 
 
 def widen(schema: dict[str, str], records: DataFrame, file_format: str) -> dict[str, str]:
@@ -109,25 +150,26 @@ def record_table_stream(spark: SparkSession, path: str, entity: str, max_files_p
     rows = spark.readStream.schema(ddl).option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE).parquet(path)
     fields = F.create_map(*[x for c in text_cols for x in (F.lit(c), F.col(c).cast("string"))])
     return rows.select(
-        F.col("_source_file").alias("_file"), F.col("_landed_at").alias("_landed"), "_record_no", fields.alias("fields")
+        F.col("_source_file").alias("_file"), F.col("_landed_at").alias("_landed"), "_record_no", fields.alias("fields"), F.lit(None).cast("string").alias("broken")
     )
 
 
 def file_stream(
-    spark: SparkSession, landing_dir: str, entity: str, source_prefix: str = "/landing", max_files_per_trigger: int = 1000
+    spark: SparkSession, landing_dir: str, entity: str, source_prefix: str = "/landing", options: dict[str, str] | None = None
 ) -> DataFrame:
-    """Landed CSV or JSON files of an entity, parsed into records as they arrive.
+    """Landed files of an entity as they arrive, in modification-time (landing) order.
 
-    New files are taken in modification-time (landing) order, at most
-    ``max_files_per_trigger`` per micro-batch.
+    JSON files come parsed; CSV files come as paths, which :func:`start` reads.
+    At most 1,000 files are taken per micro-batch unless ``options`` say otherwise.
     """
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE)
-        .load(f"{landing_dir.rstrip('/')}/{entity}")
-    )
-    return parse_files(files, ENTITIES[entity].file_format, source_prefix)
+    is_csv = ENTITIES[entity].file_format == "csv"
+    source = {"maxFilesPerTrigger": "1000", "maxFileAge": MAX_FILE_AGE, **(options or {})}
+    reader = spark.readStream.options(**source)
+    folder = f"{landing_dir.rstrip('/')}/{entity}"
+    if is_csv:
+        return reader.format("binaryFile").schema("path string, modificationTime timestamp, length long, content binary").load(folder).select("path")
+    files = reader.option("wholetext", "true").format("text").load(folder)
+    return parse_json(files.select(*_landed_file(source_prefix), "value"), options)
 
 
 def land(records: DataFrame, schema: dict[str, str]) -> DataFrame:
@@ -137,8 +179,10 @@ def land(records: DataFrame, schema: dict[str, str]) -> DataFrame:
         F.col("_landed").alias("_ingest_timestamp"),
         F.col("_file").alias("_source_file"),
         "_record_no",
+        F.col("broken").alias("_broken"),
     )
-    return type_records(cols, schema)
+    typed = type_records(cols, schema)
+    return typed.withColumn("_rescued_data", F.coalesce("_rescued_data", F.when(F.col("_broken").isNotNull(), F.to_json(F.create_map(F.lit(_BROKEN), F.col("_broken")))))).drop("_broken")
 
 
 def bronze_schema_ddl(schema: dict[str, str]) -> str:
@@ -148,25 +192,38 @@ def bronze_schema_ddl(schema: dict[str, str]) -> str:
 
 
 def read_bronze(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
-    """The bronze table, every batch read with the current stored schema."""
-    schema = read_schema(spark, layout.schema(entity))
-    return spark.read.schema(bronze_schema_ddl(schema)).parquet(f"{layout.bronze(entity)}/batch_*")
-
-
-def start(spark: SparkSession, records: DataFrame, layout: Layout, entity: str, headers: bool) -> StreamingQuery:
-    """Start the bronze stream of one entity over a stream of landed records.
-
-    ``records`` is :func:`file_stream` or :func:`record_table_stream`;
-    ``headers`` says whether a column is present wherever a header names it
-    (CSV files) rather than where some record holds it non-NULL. The stream
-    stops when no new input is left.
+    """The bronze table, every batch read with the current stored schema; empty before the first batch."""
+    ddl = bronze_schema_ddl(read_schema(spark, layout.schema(entity), entity))
+    table = versions.read_if_present(spark, f"{layout.bronze(entity)}/batch_*", ddl)
+    return spark.createDataFrame([], ddl) if table is None else table
+
+
+def start(
+    spark: SparkSession,
+    records: DataFrame,
+    layout: Layout,
+    entity: str,
+    source_prefix: str = "/landing",
+    options: dict[str, str] | None = None,
+) -> StreamingQuery:
+    """Start the bronze stream of one entity over a stream of landed records or CSV paths.
+
+    ``records`` is :func:`file_stream` or :func:`record_table_stream`. The
+    stream stops when no new input is left.
     """
-    presence = "csv" if headers else "json"
+    by_path = records.columns == ["path"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        schema = read_schema(spark, layout.schema(entity), entity)
+        if by_path:
+            # A micro-batch holds a bounded number of files; only their paths come here.
+            paths = [r["path"] for r in batch.collect()]
+            if not paths:
+                return
+            batch = read_csv(spark, paths, len(schema), source_prefix, options)
         batch = batch.persist()
         try:
-            schema = widen(read_schema(spark, layout.schema(entity)), batch, presence)
+            schema = widen(schema, batch, "csv" if by_path else "json")
             write_schema(spark, layout.schema(entity), schema)
             land(batch, schema).write.mode("overwrite").parquet(batch_dir(layout.bronze(entity), batch_id))
         finally:

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from almacen.model import ENTITIES
-from almacen.streaming import gold
-from almacen.streaming.layout import Layout
+from almacen.plans.refresh import GOLD_SOURCES, active
+from almacen.streaming import gold, versions
 
 COMMENTS = {
     "bronze": "Every landed {e} record, typed, with rescued values and lineage",
@@ -32,16 +32,18 @@ def _external(spark: SparkSession, name: str, path: str, comment: str, recursive
 
 def register(spark: SparkSession, root: str, layers: tuple[str, str, str] = ("bronze", "silver", "gold")) -> list[str]:
     """Create the layer schemas and (re)point every table at its folder; returns the names."""
-    layout = Layout(root)
+    layout = active(spark, root)
     bronze_db, silver_db, gold_db = layers
     for db in layers:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {db}")
     names = []
     for e in ENTITIES:
-        _external(spark, f"{bronze_db}.{e}_raw", layout.bronze(e), COMMENTS["bronze"].format(e=e), True)
-        _external(spark, f"{silver_db}.{e}", layout.silver(e), COMMENTS["silver"].format(e=e), True)
-        names += [f"{bronze_db}.{e}_raw", f"{silver_db}.{e}"]
-    for t in ("dim_cliente", "dim_producto", "dim_fecha", "fact_ventas"):
+        stored = [(f"{bronze_db}.{e}_raw", layout.bronze(e), "bronze"), (f"{silver_db}.{e}", layout.silver(e), "silver")]
+        for name, folder, layer in stored:
+            if versions.read_if_present(spark, f"{folder}/batch_*", "_batch long") is not None:
+                _external(spark, name, folder, COMMENTS[layer].format(e=e), True)
+                names.append(name)
+    for t in GOLD_SOURCES:
         version = gold.current_version(spark, layout.gold(t))
         if version is not None:
             _external(spark, f"{gold_db}.{t}", f"{layout.gold(t)}/v_{version:06d}", COMMENTS[t], False)

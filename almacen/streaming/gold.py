@@ -3,14 +3,16 @@
 Each refresh writes a gold table to a new version folder. The write plan
 carries the table's fail rules, so a violation aborts the write job; only
 after the job has committed is the version appended to the table's version
-log. Readers take the latest logged version, so they never see a partial or
-rejected version and the previous one stays readable.
+log, together with the silver batches it was computed from. Readers take the
+latest logged version, so they never see a partial or rejected version and the
+previous one stays readable.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from almacen.streaming import versions
 
 
 def _log(table_dir: str) -> str:
@@ -18,20 +20,19 @@ def _log(table_dir: str) -> str:
 
 
 def current_version(spark: SparkSession, table_dir: str) -> int | None:
-    try:
-        row = spark.read.schema("version int").parquet(_log(table_dir)).agg(F.max("version")).first()
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return row[0]
+    return versions.latest(spark, _log(table_dir))[0] or None
+
+
+def covered(spark: SparkSession, table_dir: str) -> str | None:
+    """The silver batches that the current version was computed from."""
+    return versions.latest(spark, _log(table_dir))[1]
 
 
-def publish(spark: SparkSession, df: DataFrame, table_dir: str) -> int:
+def publish(spark: SparkSession, df: DataFrame, table_dir: str, covers: str = "") -> int:
     """Write ``df`` as the next version of the table and make it current."""
     version = (current_version(spark, table_dir) or 0) + 1
     df.write.mode("overwrite").parquet(f"{table_dir}/v_{version:06d}")
-    spark.createDataFrame([(version,)], "version int").coalesce(1).write.mode("append").parquet(_log(table_dir))
+    versions.append(spark, _log(table_dir), version, covers)
     return version
 
 

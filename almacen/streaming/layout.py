@@ -26,6 +26,10 @@ class Layout:
     def seen_keys(self, entity: str) -> str:
         return f"{self.root}/state/{entity}_keys"
 
+    def taken(self, entity: str) -> str:
+        """Log of the micro-batches whose silver rows and keys are complete."""
+        return f"{self.root}/state/{entity}_batches"
+
     def quarantine(self, table: str) -> str:
         return f"{self.root}/quarantine/{table}"
 

@@ -4,7 +4,9 @@ Order lines and order headers are joined stream to stream on ``order_id``
 with no watermark, so a line whose order lands later (by any delay) joins when
 the order arrives; Spark keeps both sides in checkpointed join state. Each
 micro-batch of joined sales lines adds its partial aggregates to small
-per-batch tables, and the published aggregates are sums of those partials:
+per-batch tables, and the published aggregates are sums of those partials. The
+new totals of the days and channels that a micro-batch touched are written as
+its changes, for consumers that keep a copy:
 nothing is recomputed from scratch and nothing late is ever dropped.
 """
 
@@ -46,6 +48,11 @@ def start(spark: SparkSession, layout: Layout) -> StreamingQuery:
             batch.groupBy(star.date_from_key_column("date_key").alias("fecha"), "canal_venta").agg(
                 F.sum("monto_total").alias("monto_total"), F.count(F.lit(1)).alias("lineas")
             ).write.mode("overwrite").parquet(batch_dir(_partials(layout, "ventas_diarias"), batch_id))
+            touched = spark.read.parquet(batch_dir(_partials(layout, "ventas_diarias"), batch_id)).select("fecha", F.col("canal_venta").alias("canal"))
+            totals = ventas_diarias(spark, layout).alias("t").join(
+                touched, (F.col("t.fecha") == touched["fecha"]) & F.col("canal_venta").eqNullSafe(F.col("canal")), "left_semi"
+            )
+            totals.write.mode("overwrite").parquet(batch_dir(_partials(layout, "ventas_diarias_cambios"), batch_id))
             batch.groupBy("order_id").agg(
                 F.sum("monto_total").alias("monto_total"), F.count(F.lit(1)).alias("lineas")
             ).withColumn("_batch", F.lit(batch_id).cast("long")).write.mode("overwrite").parquet(

@@ -23,24 +23,26 @@ from almacen.operators.dedup import first_seen
 from almacen.operators.quality import DROP, enforce, rule_counts, violations
 from almacen.streaming import bronze
 from almacen.streaming.layout import Layout, batch_dir
+from almacen.streaming.versions import append, latest, read_if_present
 
 
 def _earlier_batches(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame | None:
-    try:
-        keys = spark.read.schema(schema + ", _batch long").parquet(f"{folder}/batch_*")
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-    return keys.where(F.col("_batch") < batch_id).drop("_batch")
+    keys = read_if_present(spark, f"{folder}/batch_*", schema + ", _batch long")
+    return None if keys is None else keys.where(F.col("_batch") < batch_id).drop("_batch")
+
+
+def clean(bronze_rows: DataFrame, entity: str) -> DataFrame:
+    """Cleaned records with their arrival order. Row 0 of a file stands for a file that broke off; it is no record."""
+    text = as_text(bronze_rows.where("_record_no > 0"), entity)
+    return CLEANERS[entity](text).drop(*[c for c in INGEST_COLUMNS if c not in ARRIVAL_ORDER])
 
 
 def process_batch(spark: SparkSession, layout: Layout, entity: str, batch: DataFrame, batch_id: int, run: str) -> None:
     """Admit the first-seen records of one bronze micro-batch into silver."""
     e = ENTITIES[entity]
-    text = as_text(batch, entity)
-    unused = [c for c in INGEST_COLUMNS if c not in ARRIVAL_ORDER]
-    firsts = first_seen(CLEANERS[entity](text).drop(*unused), e.key)
+    if batch_id < batches(spark, layout, entity):
+        return  # complete, although the stream stopped before it could note so
+    firsts = first_seen(clean(batch, entity), e.key)
     seen = _earlier_batches(spark, layout.seen_keys(entity), batch_id, f"{e.key} bigint")
     admitted = firsts if seen is None else firsts.join(seen, e.key, "left_anti")
     admitted = admitted.drop(*ARRIVAL_ORDER).persist()
@@ -56,13 +58,14 @@ def process_batch(spark: SparkSession, layout: Layout, entity: str, batch: DataF
         admitted.select(e.key, F.lit(batch_id).cast("long").alias("_batch")).write.mode("overwrite").parquet(
             batch_dir(layout.seen_keys(entity), batch_id)
         )
+        append(spark, layout.taken(entity), batch_id + 1, run)
     finally:
         admitted.unpersist()
 
 
 def start(spark: SparkSession, layout: Layout, entity: str, run: str = "") -> StreamingQuery:
     """Start the silver stream of one entity over its bronze table."""
-    schema = bronze.bronze_schema_ddl(bronze.read_schema(spark, layout.schema(entity)))
+    schema = bronze.bronze_schema_ddl(bronze.read_schema(spark, layout.schema(entity), entity))
     source = spark.readStream.schema(schema).parquet(f"{layout.bronze(entity)}/batch_*")
     return (
         source.writeStream.foreachBatch(lambda b, i: process_batch(spark, layout, entity, b, i, run))
@@ -73,5 +76,12 @@ def start(spark: SparkSession, layout: Layout, entity: str, run: str = "") -> St
 
 
 def read_silver(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
-    """The silver table: the union of every committed batch."""
-    return spark.read.option("mergeSchema", "true").parquet(f"{layout.silver(entity)}/batch_*")
+    """The silver table: the union of every committed batch; empty before the first one."""
+    columns = clean(bronze.read_bronze(spark, layout, entity), entity).drop(*ARRIVAL_ORDER).schema
+    table = read_if_present(spark, f"{layout.silver(entity)}/batch_*", columns)
+    return spark.createDataFrame([], columns) if table is None else table
+
+
+def batches(spark: SparkSession, layout: Layout, entity: str) -> int:
+    """How many micro-batches the silver table has taken."""
+    return latest(spark, layout.taken(entity))[0]
