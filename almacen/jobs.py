@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from almacen.model import ENTITIES
-from almacen.operators import audit, learning, mining, reports
+from almacen.operators import audit, history, learning, mining, reports
 from almacen.operators.dedup import first_seen
 from almacen.plans import quality
 from almacen.plans.warehouse import Warehouse
@@ -328,6 +328,23 @@ def productos_frecuentes_aprox(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.productos_frecuentes_aprox(_w(spark, data_dir).fact_ventas)
 
 
+# later versions and late arrivals
+
+
+def historia_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return history.historia_clientes(RawTables(spark, data_dir).clientes)
+
+
+def recuperar_ventas_rechazadas(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return history.recuperar_ventas_rechazadas(raw.pedidos, raw.detalle_pedidos)
+
+
+def maduracion_ventas_mensuales(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return history.maduracion_ventas_mensuales(_w(spark, data_dir).fact_ventas, raw.pedidos, raw.detalle_pedidos)
+
+
 # baskets and models
 
 
