@@ -1,6 +1,7 @@
 """WARC archives in chunks, by a round trip through files."""
 
 import hashlib
+from collections import Counter
 
 from almacen.llm.warc_chunks import archive_pages
 
@@ -11,7 +12,19 @@ def test_round_trip(spark):
     pages = [(1, long), (2, long), (3, "short"), (4, "short"), (5, None), (6, ""), (7, "WARC/1.1\r\n\r\nx\r\n\r\nWARC/1.1\r\n\r\n" + long), (None, "x"), (-8, "\r\n\r\n")]
     rows = spark.createDataFrame(pages, "page_id long, html string")
     found = {r["record_id"]: tuple(r)[1:] for r in archive_pages(rows, chunk_bytes=1000).collect()}
-    data = {i: (text or "").encode() for i, text in pages if i is not None}
+    data = {i: (text or "").encode() for i, text in pages}
     expected = {i: (len(d), hashlib.sha1(d).hexdigest(), "response", None) for i, d in data.items()}
     expected[1] = (*expected[1][:2], "revisit", 2)
     assert found == expected
+
+
+def test_repeated_and_missing_ids(spark):
+    """Every row comes back once with its own length and digest, also when rows of one id have several chunks."""
+    one, two, three = ("".join(f"<p>{c}{i}</p>" for i in range(400)) for c in "abc")
+    pages = [(1, one), (1, one), (1, two), (1, "short"), (1, "short"), (None, three), (None, three), (None, None), (5, two)]
+    rows = spark.createDataFrame(pages, "page_id long, html string")
+    found = Counter(tuple(r) for r in archive_pages(rows, chunk_bytes=1000).collect())
+    row = lambda i, text, kind="response", of=None: (i, len(text), hashlib.sha1(text.encode()).hexdigest(), kind, of)
+    expected = [row(1, one), row(1, one, "revisit", 1), row(1, two, "revisit", 5), row(5, two), row(1, "short"), row(1, "short")]
+    expected += [row(None, three), row(None, three, "revisit"), row(None, "")]
+    assert found == Counter(expected)
