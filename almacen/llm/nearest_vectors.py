@@ -9,6 +9,7 @@ merged across tiles.
 
 from __future__ import annotations
 
+import hashlib
 import math
 from collections.abc import Iterator
 
@@ -108,7 +109,9 @@ def _nearest_in_tile(queries: dict, candidates: dict, k: int) -> pd.DataFrame:
     row, col, score = row[order], col[order], score[order]
     rank = np.arange(len(row)) - np.searchsorted(row, row)
     best = rank < k
-    return pd.DataFrame({"query_id": q_ids[row[best]], "vec_id": c_ids[col[best]], "score": score[best]})
+    # Queries may share an id; their vectors tell them apart.
+    key = np.array([int.from_bytes(hashlib.blake2b(v.tobytes(), digest_size=8).digest(), "little", signed=True) for v in q_exact], np.int64)
+    return pd.DataFrame({"query_id": q_ids[row[best]], "query_key": key[row[best]], "vec_id": c_ids[col[best]], "score": score[best]})
 
 
 def nearest_neighbours(
@@ -126,18 +129,22 @@ def nearest_neighbours(
     Vectors that are null, empty, all zero, or hold a null or non-finite
     component take no part, nor do rows without an id; vectors are compared
     with those of their own length. Repeated rows count as separate candidates.
+    Equal queries are answered once; queries with one id but different vectors
+    have k candidates each.
     """
 
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
+
     def packed(rows: DataFrame, size: int) -> DataFrame:
-        chosen = rows.select(F.col(id_column).cast("bigint").alias("id"), F.col(vector_column).cast("array<double>").alias("vector"))
-        return chosen.mapInArrow(lambda batches: _blocks(batches, size), _BLOCK)
+        return rows.mapInArrow(lambda batches: _blocks(batches, size), _BLOCK)
 
     # Each candidate block goes to one group; only the far fewer query blocks are repeated, once for each group.
     n_groups = max(vectors.sparkSession.sparkContext.defaultParallelism, math.ceil(vectors.count() / (candidate_block * GROUP_BLOCKS)))
     groups = F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1)))
     few = max(1, math.ceil(queries.count() / query_block))
-    asked = packed(queries.coalesce(few), query_block).select(F.struct("*").alias("q"), F.col("dim").alias("q_dim"), groups.alias("q_group"))
-    held = packed(vectors, candidate_block).select(
+    asked = packed(chosen(queries).distinct().coalesce(few), query_block).select(F.struct("*").alias("q"), F.col("dim").alias("q_dim"), groups.alias("q_group"))
+    held = packed(chosen(vectors), candidate_block).select(
         F.struct("*").alias("c"), F.col("dim").alias("c_dim"), F.pmod(F.monotonically_increasing_id() + F.spark_partition_id(), F.lit(n_groups)).cast("int").alias("c_group")
     )
 
@@ -147,6 +154,6 @@ def nearest_neighbours(
                 q, c = batch.column(0)[i].as_py(), batch.column(1)[i].as_py()
                 yield pa.RecordBatch.from_pandas(_nearest_in_tile(q, c, k), preserve_index=False)
 
-    found = held.join(asked, (F.col("c_dim") == F.col("q_dim")) & (F.col("c_group") == F.col("q_group"))).select("q", "c").mapInArrow(tiles, "query_id long, vec_id long, score double")
-    nearest_first = Window.partitionBy("query_id").orderBy("score", "vec_id")
+    found = held.join(asked, (F.col("c_dim") == F.col("q_dim")) & (F.col("c_group") == F.col("q_group"))).select("q", "c").mapInArrow(tiles, "query_id long, query_key long, vec_id long, score double")
+    nearest_first = Window.partitionBy("query_id", "query_key").orderBy("score", "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest_first)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -17,3 +17,16 @@ def test_equals_all_distances_and_skips_unusable_rows(spark):
         near = sorted((float(np.sqrt(((vectors[q] - v) ** 2).sum())), i) for i, v in vectors.items() if i != q)
         expected += [(q, rank, i, score) for rank, (score, i) in enumerate(near[:5], 1)]
     assert sorted(map(tuple, found)) == expected
+
+
+def test_repeated_queries_keep_all_their_neighbours(spark):
+    draw = np.random.default_rng(2)
+    vectors = {i: draw.normal(size=8) for i in range(100)}
+    asked = [(3, vectors[3]), (3, vectors[3]), (3, vectors[3]), (4, vectors[4]), (4, vectors[5])]
+    table = lambda rows: spark.createDataFrame([(i, v.tolist()) for i, v in rows], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table(vectors.items()), table(asked).repartition(3), k=10, query_block=2, candidate_block=30).collect()
+    expected = []
+    for q, vector in [asked[0], *asked[3:]]:
+        near = sorted((float(np.sqrt(((vector - v) ** 2).sum())), i) for i, v in vectors.items() if i != q)
+        expected += [(q, rank, i) for rank, (_, i) in enumerate(near[:10], 1)]
+    assert sorted((r["query_id"], r["rank"], r["vec_id"]) for r in found) == sorted(expected)
