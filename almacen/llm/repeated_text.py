@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almacen.llm.text_blocks import Block, Hasher, text_blocks
+from almacen.llm.text_blocks import Block, Hasher, text_blocks, words_of
 from almacen.session import checkpoint_dir
 
 MIN_REPEAT_BYTES = 400
@@ -30,7 +30,9 @@ GROUP_ROWS = 1024
 
 _BATCH_ROWS = 1 << 14
 _PLACE_BITS = np.uint64(30)
-_NO_TEXT = 0xFF  # occurs in no UTF-8 text
+_NO_TEXT = 0xFF  # occurs in no UTF-8 text and in no word code
+_WORD_BYTES = 8
+_WORD_BITS = np.uint64(0x7F7F7F7F7F7F7F7F)
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -249,7 +251,47 @@ def repeated_spans(texts: DataFrame, folder: str, least: int = MIN_REPEAT_BYTES,
     return kept(whole.unionByName(ordered).unionByName(counted), "spans")
 
 
-def _without(least: int):
+def _word_codes(text: str):
+    """Each text as the hashes of its words, so that a number of words is a number of bytes."""
+
+    @F.arrow_udf("binary")
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [pa.array([], pa.large_binary())]
+            for block in text_blocks(texts):
+                words, n = words_of(block), len(block.offsets) - 1
+                codes = Hasher(block.data).of(words.start, words.end) & _WORD_BITS
+                ends = np.searchsorted(words.row, np.arange(n + 1)) * _WORD_BYTES
+                parts.append(pa.Array.from_buffers(pa.large_binary(), n, [None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(codes)]))
+            yield pa.concat_arrays(parts).cast(pa.binary())
+
+    return code(text)
+
+
+def repeated_word_spans(texts: DataFrame, folder: str, min_words: int, group_rows: int = GROUP_ROWS) -> DataFrame:
+    """a, b, first, last: like repeated_spans, for windows of min_words words and counted in words."""
+    spans = repeated_spans(texts.withColumn("text", _word_codes("text")), folder, min_words * _WORD_BYTES, group_rows)
+    # Only windows that begin with a word count.
+    first, last = F.ceil(F.col("first") / _WORD_BYTES).cast("int"), F.floor(F.col("last") / _WORD_BYTES).cast("int")
+    return spans.select("a", "b", first.alias("first"), last.alias("last")).where("first <= last")
+
+
+def _without(least: int, min_words: int | None):
+    def mark(change: np.ndarray, data: bytes, spans: pa.StructArray) -> None:
+        """Add 1 where a repeated stretch begins and take 1 off where it ends."""
+        first, last = np.asarray(spans.field("first")), np.asarray(spans.field("last"))
+        if min_words is None:
+            begin, end = first, last + least
+        else:
+            in_words = spans.field("in_words").to_numpy(zero_copy_only=False)
+            begin, end = first[~in_words], last[~in_words] + least
+            if in_words.any():
+                words = words_of(Block(0, np.frombuffer(data, np.uint8), np.array([0, len(data)])))
+                begin = np.append(begin, words.start[first[in_words]])
+                end = np.append(end, words.end[last[in_words] + min_words - 1])
+        np.add.at(change, begin, 1)
+        np.add.at(change, end, -1)
+
     @F.arrow_udf("struct<n_removed:bigint,n_spans:bigint,kept:binary>")
     def strip(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
@@ -258,8 +300,7 @@ def _without(least: int):
                 data = text.as_py()
                 if held.is_valid:
                     change = np.zeros(len(data) + 1, np.int32)
-                    np.add.at(change, np.asarray(held.values.field("first")), 1)
-                    np.add.at(change, np.asarray(held.values.field("last")) + least, -1)
+                    mark(change, data, held.values)
                     gone = np.cumsum(change[:-1]) > 0
                     removed.append(int(gone.sum()))
                     n_spans.append(int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum()))
@@ -280,21 +321,28 @@ def remove_repeats(
     text_column: str = "text",
     min_bytes: int = MIN_REPEAT_BYTES,
     group_rows: int = GROUP_ROWS,
+    min_words: int | None = None,
 ) -> DataFrame:
     """docs with n_bytes, n_removed, n_spans and kept, the UTF-8 bytes that remain of each text.
 
     A byte goes if a stretch of min_bytes around it also starts anywhere else,
-    in the same text or another; all occurrences go, the first included. Null
-    texts are empty. Repeated rows repeat each other's text, so long ones are
+    in the same text or another; all occurrences go, the first included. With
+    min_words, so do stretches of that many words that occur again, however few
+    bytes they have and whatever space stands between their words. Null texts
+    are empty. Repeated rows repeat each other's text, so long ones are
     emptied. Columns of these four names are replaced, all others are kept.
     """
     spark = docs.sparkSession
     folder = f"{checkpoint_dir(spark)}/almacen/repeated-text-{uuid.uuid4().hex[:12]}"
     keys = [F.xxhash64(F.lit(i), id_column, text_column) for i in (1, 2)]
     texts = docs.select(keys[0].alias("a"), keys[1].alias("b"), F.col(text_column).alias("text"))
-    spans = repeated_spans(texts, folder, min_bytes, group_rows).groupBy("a", "b").agg(F.collect_list(F.struct("first", "last")).alias("spans"))
+    found, span = repeated_spans(texts, folder, min_bytes, group_rows), ["first", "last"]
+    if min_words is not None:
+        in_words = repeated_word_spans(texts, f"{folder}/words", min_words, group_rows)
+        found, span = found.withColumn("in_words", F.lit(False)).unionByName(in_words.withColumn("in_words", F.lit(True))), [*span, "in_words"]
+    spans = found.groupBy("a", "b").agg(F.collect_list(F.struct(*span)).alias("spans"))
     own = docs.select(F.struct("*").alias("doc"), keys[0].alias("a"), keys[1].alias("b"))
     text = F.coalesce(F.col("doc").getField(text_column), F.lit(""))
-    result = own.join(spans, ["a", "b"], "left").select("doc", F.octet_length(text).cast("bigint").alias("n_bytes"), _without(min_bytes)(text, "spans").alias("r"))
+    result = own.join(spans, ["a", "b"], "left").select("doc", F.octet_length(text).cast("bigint").alias("n_bytes"), _without(min_bytes, min_words)(text, "spans").alias("r"))
     others = [F.col("doc").getField(c).alias(c) for c in docs.columns if c not in ("n_bytes", "n_removed", "n_spans", "kept")]
     return result.select(*others, "n_bytes", "r.*")

@@ -16,6 +16,8 @@ from almacen.llm.repeated_text import remove_repeats
 from almacen.llm.toxicity import THRESHOLD, fit_examples, is_held_out, toxicity
 from almacen.session import new_run_dir
 
+MIN_REPEAT_WORDS = 51
+
 
 def _keyed(docs: DataFrame) -> DataFrame:
     """docs with a key that only equal rows share, whatever ids are missing or repeated."""
@@ -38,8 +40,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without the passages that occur more than once. A character cut in two is marked as broken."""
-    cleaned = remove_repeats(docs)
+    """Documents without the passages of over 50 words, or of 400 bytes, that occur more than once.
+
+    A character cut in two is marked as broken.
+    """
+    cleaned = remove_repeats(docs, min_words=MIN_REPEAT_WORDS)
     text = F.when(F.col("n_removed") > 0, F.make_valid_utf8(F.col("kept").cast("string"))).otherwise(F.col("text"))
     length = F.when(F.col("n_removed") > 0, F.length(text)).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
     return cleaned.withColumns({"text": text, "n_chars": length}).select(*docs.columns)

@@ -1,11 +1,13 @@
 """Removal of repeated passages, against a count of all windows."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 
 from almacen.llm.repeated_text import remove_repeats
+from corpus_pipeline import remove_repeated_passages
 
 
 def expected(texts, least):
@@ -56,3 +58,36 @@ def test_repeated_rows_null_ids_and_other_columns(spark):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+@pytest.mark.parametrize("group_rows", [1024, 3])
+def test_short_passages_of_many_words(spark, group_rows):
+    """Invented texts that share passages around the limit of 20 words, against a count of all windows of words."""
+    draw, least = random.Random(5), 20
+    prose = lambda n: [draw.choice("a bé c dd e".split()) + draw.choice(["", "x", "yz"]) for _ in range(n)]
+    passages = [prose(n) for n in (19, 20, 21, 45)]
+    texts = [draw.choice([" ", "\n", "  "]).join(prose(draw.randint(0, 30)) + draw.choice(passages) + prose(draw.randint(0, 30)) + draw.choice(passages)[draw.randint(0, 3) :]) for _ in range(40)]
+    texts += ["", None, "a " * 50]
+    words = [list(re.finditer(r"[^ \n]+", t or "")) for t in texts]
+    windows = [[tuple(w.group() for w in row[i : i + least]) for i in range(len(row) - least + 1)] for row in words]
+    seen = Counter(w for row in windows for w in row)
+    kept = []
+    for text, row, starts in zip(texts, words, windows):
+        gone = {c for i, w in enumerate(starts) if seen[w] > 1 for c in range(row[i].start(), row[i + least - 1].end())}
+        kept.append("".join(c for i, c in enumerate(text or "") if i not in gone))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: bytes(r["kept"]).decode() for r in remove_repeats(docs, min_bytes=10_000, group_rows=group_rows, min_words=least).collect()}
+    assert [found[i] for i in range(len(texts))] == kept
+
+
+def test_corpus_loses_repeated_passages_of_over_50_words(spark):
+    """Invented words: 51 of them go although they have under 400 bytes, 50 stay, and 400 bytes go however few the words."""
+    draw = random.Random(2)
+    word = lambda n: "".join(draw.choice("abcdefgh") for _ in range(n))
+    over, just, long = " ".join(word(5) for _ in range(51)), " ".join(word(5) for _ in range(50)), " ".join(word(40) for _ in range(10))
+    texts = [f"{word(9)} {p} {word(9)}" for p in (over, just, long) for _ in range(2)]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    found = {r["doc_id"]: (r["text"], r["n_chars"]) for r in remove_repeated_passages(spark, docs, "").collect()}
+    left = [t.replace(over, "") for t in texts[:4]]
+    assert [found[i] for i in range(4)] == [(t, len(t)) for t in left]
+    assert all(found[i][1] < 30 for i in (4, 5))
