@@ -1,6 +1,7 @@
 """Near-duplicate classes, against a comparison of all pairs."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -12,9 +13,15 @@ def shingles(text):
     return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))} if words else set()
 
 
-def expected_classes(texts):
+def counted_shingles(text):
+    words = (text or "").split()
+    return Counter(tuple(words[i : i + 5]) for i in range(max(len(words) - 4, 1))) if words else Counter()
+
+
+def expected_classes(texts, shingles=shingles):
     """Smallest id of each class, by comparing all pairs."""
     sets = [shingles(t) for t in texts]
+    size = lambda s: s.total() if isinstance(s, Counter) else len(s)
     parent = list(range(len(texts)))
 
     def root(i):
@@ -24,7 +31,7 @@ def expected_classes(texts):
 
     for i, x in enumerate(sets):
         for j in range(i):
-            if x and sets[j] and len(x & sets[j]) >= MIN_SIMILARITY * len(x | sets[j]):
+            if x and sets[j] and size(x & sets[j]) >= MIN_SIMILARITY * size(x | sets[j]):
                 low, high = sorted((root(i), root(j)))
                 parent[high] = low
     return [root(i) for i in range(len(texts))]
@@ -56,6 +63,18 @@ def test_equals_comparing_all_pairs(spark, small_group, band_rows):
     assert [r["class_id"] for r in sorted(found, key=lambda r: r["doc_id"])] == expected_classes(texts)
 
 
+def test_weights_compare_how_often_shingles_occur(spark):
+    """Made-up sentences, each said between 1 and 12 times: equal as sets of shingles, but not by their counts."""
+    draw = random.Random(8)
+    sentences = [" ".join(f"w{draw.randrange(5000)}" for _ in range(30)) for _ in range(6)]
+    texts = [" ".join([s] * n) for s in sentences for n in (1, 2, 3, 7, 8, 12)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicate_classes(docs, weighted=True).collect()
+    classes = [r["class_id"] for r in sorted(found, key=lambda r: r["doc_id"])]
+    assert classes == expected_classes(texts, counted_shingles)
+    assert classes != expected_classes(texts)
+
+
 def test_components_of_a_long_chain_and_a_star(spark, tmp_path):
     chain, star = [(i, i + 1) for i in range(100, 140)], [(7, i) for i in range(8, 60)]
     links = spark.createDataFrame([*chain, *star, (3, 3)], "a long, b long")
