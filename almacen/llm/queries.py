@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almacen.llm import byte_bpe, chat_snapshots, mixing, near_duplicates, nearest_vectors, repeated_text, repetition, toxicity, warc_chunks
+from almacen.llm import byte_bpe, chat_snapshots, collocations, mixing, near_duplicates, nearest_vectors, repeated_text, repetition, toxicity, warc_chunks
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +57,8 @@ def remove_repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with the class of near copies it belongs to."""
     return near_duplicates.near_duplicate_classes(_table(spark, data_dir, "documents"))
+
+
+def find_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together rather than apart."""
+    return collocations.collocations(_table(spark, data_dir, "documents"))
