@@ -31,8 +31,8 @@ SUBSUMED_PERCENT = 80
 UNKNOWN = "und"
 
 # Bytes of text that a task counts at a time, and bytes of text whose phrases make one shard.
-FLUSH_BYTES = 8 << 20
-SHARD_BYTES = 12 << 20
+FLUSH_BYTES = 2 << 20
+SHARD_BYTES = 6 << 20
 # Shards that stripes are dealt out to at once. More of them are reached in several rounds.
 FAN_OUT = 256
 
@@ -43,9 +43,9 @@ _KIND[[*b".,;:!?", *range(0x0A, 0x0E)]] = _BREAK
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 
-_ENTRY = pa.schema([("lang", pa.large_string()), ("phrase", pa.large_binary()), ("words", pa.int8()), ("count", pa.int64())])
+# An element's key is its language, a line feed and its words; neither line feeds nor tabs occur in words.
+_ELEMENT = pa.schema([("key", pa.large_binary()), ("count", pa.int64())])
 _STRIPES = "shard bigint, stripes binary"
-_COUNTED = "lang string, phrase binary, words tinyint, count bigint"
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -71,31 +71,43 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.searchsorted(offsets, start, "right") - 1, joined
 
 
-def _stripes(texts: pa.Array, langs: pa.Array) -> Iterator[pa.Table]:
-    """Elements of the stripes of all texts, one table for each length of phrase."""
+def _stripes(texts: pa.Array, langs: pa.Array) -> pa.Table:
+    """Elements of the stripes of all texts, and for each language the number of its words."""
     words, row, joined = _words(texts)
     if not len(words):
-        return
+        return _ELEMENT.empty_table()
     coded = words.dictionary_encode()
     word, vocabulary = coded.indices.to_numpy().astype(np.int64), coded.dictionary
     lang = langs.dictionary_encode()
     # The prefix of a first word is its language. A longer prefix goes by its number among all of its length.
     at, prefix = np.arange(len(word)), lang.indices.to_numpy().astype(np.int64)[row]
-    text, of_lang = None, np.arange(len(lang.dictionary))
+    keys = pc.binary_join_element_wise(lang.dictionary.cast(pa.large_binary()), _binary(b""), _binary(b"\n"))
+    found = [pa.table([keys, pa.array(np.bincount(prefix, minlength=len(keys)))], schema=_ELEMENT)]
     for n in range(1, MAX_WORDS + 1):
         if n > 1:
             follows = at + 1 < len(word)
             follows[follows] = joined[at[follows] + 1]
             at, prefix = at[follows] + 1, prefix[follows]
-        if not len(at):
-            return
         pairs, prefix, count = np.unique(prefix * len(vocabulary) + word[at], return_inverse=True, return_counts=True)
         before, last = pairs // len(vocabulary), pairs % len(vocabulary)
-        next_word = vocabulary.take(pa.array(last))
-        text = next_word if text is None else pc.binary_join_element_wise(text.take(pa.array(before)), next_word, pa.scalar(b" ", pa.large_binary()))
-        of_lang = of_lang[before]
-        columns = [lang.dictionary.take(pa.array(of_lang)), text, pa.array(np.full(len(pairs), n, np.int8)), pa.array(count)]
-        yield pa.table(columns, schema=_ENTRY)
+        keys = pc.binary_join_element_wise(keys.take(pa.array(before)), vocabulary.take(pa.array(last)), _binary(b" " if n > 1 else b""))
+        found.append(pa.table([keys, pa.array(count)], schema=_ELEMENT))
+    return pa.concat_tables(found)
+
+
+def _binary(value: bytes) -> pa.Scalar:
+    return pa.scalar(value, pa.large_binary())
+
+
+def _merged(parts: list[pa.Table]) -> pa.Table:
+    """Stripes merged element by element."""
+    whole = pa.concat_tables(parts).combine_chunks()
+    if not len(whole):
+        return whole
+    keys = whole["key"].combine_chunks().dictionary_encode()
+    order = np.argsort(keys.indices.to_numpy(), kind="stable")
+    edges = np.flatnonzero(np.diff(keys.indices.to_numpy()[order], prepend=-1))
+    return pa.table([keys.dictionary, pa.array(np.add.reduceat(whole["count"].to_numpy()[order], edges))], schema=_ELEMENT)
 
 
 def _packed(table: pa.Table) -> bytes:
@@ -110,18 +122,20 @@ def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Table]]:
         yield shard, pa.ipc.open_stream(blob.as_buffer()).read_all()
 
 
-def _deal(entries: pa.Table, shards: int) -> Iterator[pa.RecordBatch]:
-    """Rows of (shard, stripes): every phrase goes to the shard its hash names, wherever it was counted."""
-    entries = entries.combine_chunks()
-    hashes = [np.zeros(0, np.uint64)]
-    for block in text_blocks(entries["phrase"].combine_chunks()):
+def _deal(elements: pa.Table, shards: int) -> Iterator[pa.RecordBatch]:
+    """Rows of (shard, stripes): every element goes to the shard its hash names, wherever it was counted."""
+    elements = elements.combine_chunks()
+    if not len(elements):
+        return
+    hashes = []
+    for block in text_blocks(elements["key"].combine_chunks()):
         hashes.append(Hasher(block.data).of(block.offsets[:-1], block.offsets[1:]))
     # The leading bits decide, so that a shard of one round is divided by the next.
     shard = ((np.concatenate(hashes) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
     order = np.argsort(shard, kind="stable")
     filled, first = np.unique(shard[order], return_index=True)
-    entries, edges = entries.take(pa.array(order)), [*first, len(shard)]
-    blobs = [_packed(entries.slice(a, b - a)) for a, b in zip(edges, edges[1:])]
+    elements, edges = elements.take(pa.array(order)), [*first, len(shard)]
+    blobs = [_packed(elements.slice(a, b - a)) for a, b in zip(edges, edges[1:])]
     yield pa.record_batch([pa.array(filled), pa.array(blobs, pa.large_binary()).cast(pa.binary())], ["shard", "stripes"])
 
 
@@ -134,8 +148,7 @@ def _count_texts(shards: int):
             texts = batch.column("text").cast(pa.large_binary())
             for block in text_blocks(texts, FLUSH_BYTES):
                 n = len(block.offsets) - 1
-                for entries in _stripes(texts.slice(block.first, n), langs.slice(block.first, n)):
-                    yield from _deal(entries, shards)
+                yield from _deal(_stripes(texts.slice(block.first, n), langs.slice(block.first, n)), shards)
 
     return count
 
@@ -146,8 +159,8 @@ def _deal_again(shards: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in batches:
-            for _, entries in _unpacked(batch):
-                held.append(entries)
+            for _, elements in _unpacked(batch):
+                held.append(elements)
                 if sum(t.nbytes for t in held) > FLUSH_BYTES:
                     yield from _deal(_merged(held), shards)
                     held = []
@@ -157,36 +170,25 @@ def _deal_again(shards: int):
     return deal
 
 
-def _merged(parts: list[pa.Table]) -> pa.Table:
-    """Stripes merged element by element."""
-    keys = ["lang", "phrase", "words"]
-    return pa.concat_tables(parts).group_by(keys).aggregate([("count", "sum")]).rename_columns([*keys, "count"]).select(_ENTRY.names).cast(_ENTRY)
-
-
 def _merge_shards(min_frequency: int):
-    """Rows of (shard, stripes), sorted by shard, to the phrases that reach the frequency and the words of each language."""
-    small = pa.schema([("lang", pa.string()), ("phrase", pa.binary()), ("words", pa.int8()), ("count", pa.int64())])
+    """Rows of (shard, stripes), sorted by shard, to the elements that reach the frequency."""
 
-    def finished(total: pa.Table) -> list[pa.RecordBatch]:
-        spoken = total.filter(pc.equal(total["words"], 1)).group_by("lang").aggregate([("count", "sum")])
-        none = [pa.array([b""] * len(spoken), pa.large_binary()), pa.array([0] * len(spoken), pa.int8())]
-        words = pa.table([spoken["lang"], *none, spoken["count_sum"]], schema=_ENTRY)
+    def frequent(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        total = _merged(parts)
         kept = total.filter(pc.greater_equal(total["count"], min_frequency))
-        return pa.concat_tables([kept, words]).cast(small).combine_chunks().to_batches()
+        return kept.cast(pa.schema([("key", pa.binary()), ("count", pa.int64())])).combine_chunks().to_batches()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, parts = None, []
         for batch in batches:
-            for shard, entries in _unpacked(batch):
+            for shard, elements in _unpacked(batch):
                 if shard != current and parts:
-                    yield from finished(_merged(parts))
+                    yield from frequent(parts)
                     parts = []
                 current = shard
-                parts.append(entries)
-                if len(parts) > 64:
-                    parts = [_merged(parts)]
+                parts.append(elements)
         if parts:
-            yield from finished(_merged(parts))
+            yield from frequent(parts)
 
     return merge
 
@@ -201,8 +203,8 @@ def count_phrases(
 ) -> DataFrame:
     """Phrases of up to four words that occur min_frequency times in a language: lang, phrase, words, count.
 
-    Rows with 0 words hold the number of all words of a language, in parts. The
-    table is written under the checkpoint folder.
+    The empty phrase, of 0 words, counts all words of a language. The table is
+    written under the checkpoint folder.
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit(UNKNOWN)).alias("lang"), F.col(text_column).alias("text"))
@@ -214,9 +216,13 @@ def count_phrases(
     stripes = texts.mapInArrow(_count_texts(rounds[0]), _STRIPES)
     for before, after in zip(rounds, rounds[1:]):
         stripes = stripes.repartition(before, "shard").mapInArrow(_deal_again(after), _STRIPES)
-    whole = stripes.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_merge_shards(min_frequency), _COUNTED)
+    whole = stripes.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_merge_shards(min_frequency), "key binary, count bigint")
+    key = F.col("key").cast("string")
+    phrase = F.substring_index(key, "\n", -1)
+    words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
     folder = new_run_dir(spark, "phrases")
-    whole.withColumn("phrase", F.col("phrase").cast("string")).write.parquet(folder)
+    lang = F.substring(key, F.lit(1), F.length(key) - F.length(phrase) - 1)
+    whole.select(lang.alias("lang"), phrase.alias("phrase"), words.alias("words"), "count").write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -240,7 +246,7 @@ def collocations(
     count as often as they occur; other columns are ignored. Empty tables give no rows.
     """
     counted = count_phrases(docs, min_frequency, text_column, lang_column)
-    spoken = counted.where("words = 0").groupBy("lang").agg(F.sum("count").alias("n"))
+    spoken = counted.where("words = 0").select("lang", F.col("count").alias("n"))
     phrases = counted.where("words > 0").select("lang", "phrase", "words", F.col("count").alias("a"))
 
     # One word more at either end is enough: whatever lies between a phrase and a longer one is at least as frequent.
