@@ -31,7 +31,7 @@ SUBSUMED_PERCENT = 80
 UNKNOWN = "und"
 
 # Bytes of text that a task counts at a time, and bytes of text whose phrases make one shard.
-FLUSH_BYTES = 2 << 20
+FLUSH_BYTES = 6 << 20
 SHARD_BYTES = 6 << 20
 # Shards that stripes are dealt out to at once. More of them are reached in several rounds.
 FAN_OUT = 256
@@ -45,7 +45,7 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 # An element's key is its language, a line feed and its words; neither line feeds nor tabs occur in words.
 _ELEMENT = pa.schema([("key", pa.large_binary()), ("count", pa.int64())])
-_STRIPES = "shard bigint, stripes binary"
+_STRIPES = "shard int, stripes binary"
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -112,14 +112,14 @@ def _merged(parts: list[pa.Table]) -> pa.Table:
 
 def _packed(table: pa.Table) -> bytes:
     sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
         out.write_table(table)
     return sink.getvalue().to_pybytes()
 
 
-def _unpacked(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.Table]]:
-    for shard, blob in zip(batch.column("shard").to_pylist(), batch.column("stripes")):
-        yield shard, pa.ipc.open_stream(blob.as_buffer()).read_all()
+def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+    for blob in batch.column("stripes"):
+        yield pa.ipc.open_stream(blob.as_buffer()).read_all()
 
 
 def _deal(elements: pa.Table, shards: int) -> Iterator[pa.RecordBatch]:
@@ -136,7 +136,7 @@ def _deal(elements: pa.Table, shards: int) -> Iterator[pa.RecordBatch]:
     filled, first = np.unique(shard[order], return_index=True)
     elements, edges = elements.take(pa.array(order)), [*first, len(shard)]
     blobs = [_packed(elements.slice(a, b - a)) for a, b in zip(edges, edges[1:])]
-    yield pa.record_batch([pa.array(filled), pa.array(blobs, pa.large_binary()).cast(pa.binary())], ["shard", "stripes"])
+    yield pa.record_batch([pa.array(filled, pa.int32()), pa.array(blobs, pa.binary())], ["shard", "stripes"])
 
 
 def _count_texts(shards: int):
@@ -159,7 +159,7 @@ def _deal_again(shards: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in batches:
-            for _, elements in _unpacked(batch):
+            for elements in _unpacked(batch):
                 held.append(elements)
                 if sum(t.nbytes for t in held) > FLUSH_BYTES:
                     yield from _deal(_merged(held), shards)
@@ -170,25 +170,15 @@ def _deal_again(shards: int):
     return deal
 
 
-def _merge_shards(min_frequency: int):
-    """Rows of (shard, stripes), sorted by shard, to the elements that reach the frequency."""
-
-    def frequent(parts: list[pa.Table]) -> list[pa.RecordBatch]:
-        total = _merged(parts)
-        kept = total.filter(pc.greater_equal(total["count"], min_frequency))
-        return kept.cast(pa.schema([("key", pa.binary()), ("count", pa.int64())])).combine_chunks().to_batches()
+def _merge_shard(min_frequency: int):
+    """All stripes of a shard to the elements that reach the frequency."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, parts = None, []
-        for batch in batches:
-            for shard, elements in _unpacked(batch):
-                if shard != current and parts:
-                    yield from frequent(parts)
-                    parts = []
-                current = shard
-                parts.append(elements)
+        parts = [elements for batch in batches for elements in _unpacked(batch)]
         if parts:
-            yield from frequent(parts)
+            total = _merged(parts)
+            kept = total.filter(pc.greater_equal(total["count"], min_frequency))
+            yield from kept.cast(pa.schema([("key", pa.binary()), ("count", pa.int64())])).combine_chunks().to_batches()
 
     return merge
 
@@ -215,8 +205,8 @@ def count_phrases(
         rounds.insert(0, -(-rounds[0] // fan_out))
     stripes = texts.mapInArrow(_count_texts(rounds[0]), _STRIPES)
     for before, after in zip(rounds, rounds[1:]):
-        stripes = stripes.repartition(before, "shard").mapInArrow(_deal_again(after), _STRIPES)
-    whole = stripes.repartition(shards, "shard").sortWithinPartitions("shard").mapInArrow(_merge_shards(min_frequency), "key binary, count bigint")
+        stripes = stripes.repartitionById(before, "shard").mapInArrow(_deal_again(after), _STRIPES)
+    whole = stripes.repartitionById(shards, "shard").mapInArrow(_merge_shard(min_frequency), "key binary, count bigint")
     key = F.col("key").cast("string")
     phrase = F.substring_index(key, "\n", -1)
     words = F.when(phrase == "", 0).otherwise(F.size(F.split(phrase, " ")))
