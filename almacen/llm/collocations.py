@@ -31,7 +31,7 @@ SUBSUMED_PERCENT = 80
 UNKNOWN = "und"
 
 # Bytes of text that a task counts at a time, and bytes of text whose phrases make one shard.
-FLUSH_BYTES = 6 << 20
+FLUSH_BYTES = 4 << 20
 SHARD_BYTES = 6 << 20
 # Shards that stripes are dealt out to at once. More of them are reached in several rounds.
 FAN_OUT = 256
