@@ -3,7 +3,8 @@
 CSV columns bind by header name, never by position. A CSV file is parsed by
 Spark's reader, so quoted line breaks, blank lines and any number of columns are
 fine; with the reader option ``multiLine`` set to false, large files without
-quoted line breaks are split over tasks. A JSON file is one array and is read
+quoted line breaks are split over tasks. Each file is parsed once, into a stored
+table, and numbered from there, so executors may come and go in between. A JSON file is one array and is read
 whole by one task; one that breaks off is kept as a single row without values,
 numbered 0, with its text in ``_rescued_data``.
 
@@ -15,8 +16,9 @@ as NULL.
 from __future__ import annotations
 
 import json
+import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -27,10 +29,13 @@ from almacen.streaming.layout import Layout, batch_dir
 
 # Back-filled files carry old times; by default those a week older than the newest would be skipped.
 MAX_FILE_AGE = "36500d"
-# Quotes inside quoted fields are doubled, and white space is data.
-CSV_OPTIONS = {"multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Quotes inside quoted fields are doubled, white space is data, and "" is an empty text, not a missing one.
+# With a fixed line end, line breaks inside quotes stay as they are; see _without_return for files with CRLF.
+CSV_OPTIONS = {"nullValue": "\0", "lineSep": "\n", "multiLine": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _BROKEN = "_corrupt_record"
+# A record's fields as they landed, a JSON object of texts.
+TEXT_COLUMN = "_record"
 
 
 def _landed_file(source_prefix: str):
@@ -42,9 +47,20 @@ def _landed_file(source_prefix: str):
     ]
 
 
+def _numbers_as_texts(json_text: Column) -> Column:
+    """JSON with every number in quotes, so that its digits stay as they are (0.10).
+
+    Escaped characters are set aside as control characters, which JSON doesn't
+    allow; then every other stretch between quotes lies outside of all texts.
+    """
+    plain = F.replace(F.replace(json_text, F.lit("\\\\"), F.lit("\1")), F.lit('\\"'), F.lit("\2"))
+    quoted = F.transform(F.split(plain, '"'), lambda part, i: F.when(i % 2 == 0, F.regexp_replace(part, "-?[0-9][0-9.eE+-]*", '"$0"')).otherwise(part))
+    return F.replace(F.replace(F.array_join(quoted, '"'), F.lit("\2"), F.lit('\\"')), F.lit("\1"), F.lit("\\\\"))
+
+
 def parse_json(files: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
     """Whole-text files (``_file, _landed, value``) to one row per array element."""
-    records = F.from_json("value", "array<map<string,string>>", options)
+    records = F.from_json(_numbers_as_texts(F.col("value")), "array<map<string,string>>", options)
     rows = files.withColumn("records", records).select(
         "_file",
         "_landed",
@@ -55,50 +71,62 @@ def parse_json(files: DataFrame, options: dict[str, str] | None = None) -> DataF
     return rows.select("_file", "_landed", number.alias("_record_no"), "fields", "broken")
 
 
-def read_csv(spark: SparkSession, paths: list[str], width: int, source_prefix: str, options: dict[str, str] | None = None) -> DataFrame:
-    """Records of CSV files as ``_file, _landed, _record_no, fields``, numbered in file order.
+def parse_csv(
+    spark: SparkSession, paths: list[str], width: int, source_prefix: str, staging: str, options: dict[str, str] | None = None
+) -> DataFrame:
+    """Parse CSV files once and store their rows, headers included, in ``staging``.
 
-    ``width`` is the expected number of columns; wider files are read again with
-    room for all of theirs. A file may be split: its blocks are counted first,
-    and only one row for every block is broadcast.
+    ``width`` is the expected number of columns; if a header names more, the
+    files are parsed again with room for all of them.
     """
     settings = {**CSV_OPTIONS, **(options or {}), "header": "false", "columnNameOfCorruptRecord": _BROKEN}
     separator = settings.get("sep", settings.get("delimiter", ","))
     while True:
         columns = [f"c{i}" for i in range(width)]
         schema = ", ".join(f"{c} string" for c in [*columns, _BROKEN])
-        lines = spark.read.options(**settings).schema(schema).csv(paths).select(
+        # A blank line of a file with CRLF is a lone carriage return.
+        blank = (F.col("c0") == "\r") & F.coalesce(*columns[1:], F.lit(None).cast("string")).isNull()
+        spark.read.options(**settings).schema(schema).csv(paths).where(~F.coalesce(blank, F.lit(False))).select(
             *_landed_file(source_prefix),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("seq"),
             F.array(*columns).alias("row"),
             F.col(_BROKEN).alias("line"),
-        )
-        blocks = lines.groupBy("_file", "block").agg(
-            F.min("seq").alias("first"), F.count("*").alias("n"), F.min_by(F.struct("row", "line"), "seq").alias("top")
-        )
-        found = blocks.orderBy("_file", "block").collect()
-        headers = [b["top"]["line"] for b in found if b["block"] == 0]
-        widest = max([h.count(separator) + 1 for h in headers if h], default=0)
+        ).write.mode("overwrite").parquet(staging)
+        lines = spark.read.parquet(staging)
+        header = lines.where("block = 0").groupBy("_file").agg(F.min_by("line", "seq").alias("line"))
+        widest = header.agg(F.max(F.size(F.split("line", F.lit(re.escape(separator)))))).first()[0] or 0
         if widest <= width:
-            break
+            return lines
         width = widest
-    places, before = [], 0
-    for b in found:
-        if b["block"] == 0:
-            header, before = _header(b["top"]["row"]), 0
-        places.append((b["_file"], b["block"], before - b["first"], header))
-        before += b["n"]
-    table = spark.createDataFrame(places, "_file string, block long, shift long, header array<string>")
-    placed = lines.join(F.broadcast(table), ["_file", "block"]).withColumn("_record_no", (F.col("seq") + F.col("shift")).cast("int"))
-    fields = F.map_from_arrays("header", F.slice("row", 1, F.size("header")))
+
+
+def number_csv(lines: DataFrame) -> DataFrame:
+    """Stored CSV rows as ``_file, _landed, _record_no, fields``, numbered in file order.
+
+    A file may have been split into blocks. A row's number is its place within
+    its block, plus the rows of the blocks before it; the header is number 0.
+    """
+    blocks = lines.groupBy("_file", "block").agg(F.min("seq").alias("first"), F.count("*").alias("n"), F.min_by("row", "seq").alias("top"))
+    in_order = Window.partitionBy("_file").orderBy("block")
+    before = F.coalesce(F.sum("n").over(in_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    places = blocks.select("_file", "block", (before - F.col("first")).alias("shift"), _header(F.first("top").over(in_order)).alias("header"))
+    placed = lines.join(places, ["_file", "block"]).withColumn("_record_no", (F.col("seq") + F.col("shift")).cast("int"))
+    values = F.transform(F.slice("row", F.lit(1), F.size("header")), lambda v, i: F.when(i < F.size("header") - 1, v).otherwise(_without_return(v)))
+    fields = F.map_from_arrays("header", values)
     return placed.where("_record_no > 0").select("_file", "_landed", "_record_no", fields.alias("fields"), F.lit(None).cast("string").alias("broken"))
 
 
-def _header(row: list[str | None]) -> list[str]:
+def _without_return(value: Column) -> Column:
+    """The last value of a line without the carriage return of a line end CRLF; missing if nothing else is there."""
+    return F.when(value != "\r", F.regexp_replace(value, "\r\\z", ""))
+
+
+def _header(row: Column) -> Column:
     """Column names of a header row; unnamed ones between others are called after their position."""
-    named = max((i + 1 for i, name in enumerate(row) if name), default=0)
-    return [name or f"_c{i}" for i, name in enumerate(row[:named])]
+    row = F.transform(row, _without_return)
+    named = F.array_max(F.transform(row, lambda name, i: F.when(name != "", i + 1).otherwise(0)))
+    return F.transform(F.slice(row, F.lit(1), named), lambda name, i: F.when(name != "", name).otherwise(F.concat(F.lit("_c"), i.cast("string"))))
 
 
 def read_schema(spark: SparkSession, path: str, entity: str) -> dict[str, str]:
@@ -172,16 +200,17 @@ def file_stream(
     return parse_json(files.select(*_landed_file(source_prefix), "value"), options)
 
 
-def land(records: DataFrame, schema: dict[str, str]) -> DataFrame:
-    """Typed bronze rows of parsed records, with rescued values and lineage."""
+def land(records: DataFrame, schema: dict[str, str], keep_text: bool = False) -> DataFrame:
+    """Typed bronze rows of parsed records, with rescued values, lineage and, if wanted, the text of every field."""
     cols = records.select(
         *[F.col("fields")[c].alias(c) for c in schema],
         F.col("_landed").alias("_ingest_timestamp"),
         F.col("_file").alias("_source_file"),
         "_record_no",
         F.col("broken").alias("_broken"),
+        F.to_json(F.map_filter("fields", lambda k, v: v.isNotNull())).alias(TEXT_COLUMN),
     )
-    typed = type_records(cols, schema)
+    typed = type_records(cols if keep_text else cols.drop(TEXT_COLUMN), schema)
     return typed.withColumn("_rescued_data", F.coalesce("_rescued_data", F.when(F.col("_broken").isNotNull(), F.to_json(F.create_map(F.lit(_BROKEN), F.col("_broken")))))).drop("_broken")
 
 
@@ -198,6 +227,19 @@ def read_bronze(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
     return spark.createDataFrame([], ddl) if table is None else table
 
 
+def landed_records(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
+    """What landed, as it landed: ``entidad, _source_file, registro, _rescued_data``.
+
+    ``registro`` holds a record's fields as texts, where the stream kept them; a
+    file that broke off is one row without it, with its text in ``_rescued_data``.
+    """
+    ddl = f"_source_file string, _record_no int, _rescued_data string, {TEXT_COLUMN} string"
+    table = versions.read_if_present(spark, f"{layout.bronze(entity)}/batch_*", ddl)
+    table = spark.createDataFrame([], ddl) if table is None else table
+    broken = F.when(F.col("_record_no") == 0, F.from_json("_rescued_data", "map<string,string>")[_BROKEN])
+    return table.select(F.lit(entity).alias("entidad"), "_source_file", F.col(TEXT_COLUMN).alias("registro"), broken.alias("_rescued_data"))
+
+
 def start(
     spark: SparkSession,
     records: DataFrame,
@@ -205,11 +247,13 @@ def start(
     entity: str,
     source_prefix: str = "/landing",
     options: dict[str, str] | None = None,
+    keep_text: bool = False,
 ) -> StreamingQuery:
     """Start the bronze stream of one entity over a stream of landed records or CSV paths.
 
     ``records`` is :func:`file_stream` or :func:`record_table_stream`. The
-    stream stops when no new input is left.
+    stream stops when no new input is left. ``keep_text`` also stores every
+    record's fields as they landed.
     """
     by_path = records.columns == ["path"]
 
@@ -220,12 +264,12 @@ def start(
             paths = [r["path"] for r in batch.collect()]
             if not paths:
                 return
-            batch = read_csv(spark, paths, len(schema), source_prefix, options)
+            batch = number_csv(parse_csv(spark, paths, len(schema), source_prefix, layout.staging(entity), options))
         batch = batch.persist()
         try:
             schema = widen(schema, batch, "csv" if by_path else "json")
             write_schema(spark, layout.schema(entity), schema)
-            land(batch, schema).write.mode("overwrite").parquet(batch_dir(layout.bronze(entity), batch_id))
+            land(batch, schema, keep_text).write.mode("overwrite").parquet(batch_dir(layout.bronze(entity), batch_id))
         finally:
             batch.unpersist()
 

@@ -17,6 +17,10 @@ class Layout:
     def bronze(self, entity: str) -> str:
         return f"{self.root}/bronze/{entity}"
 
+    def staging(self, entity: str) -> str:
+        """Parsed rows of the CSV files of one micro-batch; the next one replaces them."""
+        return f"{self.root}/staging/{entity}"
+
     def schema(self, entity: str) -> str:
         return f"{self.root}/schemas/{entity}"
 

@@ -13,7 +13,7 @@ from almacen.streaming.layout import Layout
 
 def _write(path: str, text: str, mtime: int) -> None:
     os.makedirs(os.path.dirname(path), exist_ok=True)
-    with open(path, "w") as f:
+    with open(path, "w", newline="") as f:
         f.write(text)
     os.utime(path, (mtime, mtime))
 
@@ -108,18 +108,49 @@ def test_csv_with_quoted_breaks_blank_lines_and_many_columns(spark):
     assert [rows[i]["_record_no"] for i in (1, 2, 3)] == [1, 2, 1]
 
 
-def test_large_csv_is_split_and_keeps_its_record_numbers(spark):
+def test_split_csv_keeps_its_record_numbers_on_any_number_of_cores(spark):
+    """The file is parsed in many blocks; other sizes of partition hold by the time its rows are numbered."""
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     path = f"{folder}/productos/p.csv"
     _write(path, "product_id,nombre_producto\n" + "".join(f"{i},producto {i}\n" for i in range(1, 5001)), 1_700_000_000)
-    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    name = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(name)
     try:
-        rows = bronze.read_csv(spark, [path], 2, "/landing", {"multiLine": "false"})
-        assert rows.rdd.getNumPartitions() > 4
-        assert rows.where("_record_no = cast(fields['product_id'] as int)").count() == 5000 == rows.count()
+        spark.conf.set(name, "10000")
+        lines = bronze.parse_csv(spark, [path], 2, "/landing", f"{folder}/parsed", {"multiLine": "false"})
+        assert lines.select("block").distinct().count() > 4
+        for size in ("3000", "100000000"):
+            spark.conf.set(name, size)
+            rows = bronze.number_csv(lines)
+            assert rows.where("_record_no = cast(fields['product_id'] as int)").count() == 5000 == rows.count()
     finally:
-        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        spark.conf.set(name, before)
+
+
+def test_landed_text_is_kept_as_it_was(spark):
+    """Made-up records with quotes, line breaks, empty and missing fields, in both formats."""
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    landing, layout = f"{root}/landing", Layout(f"{root}/state")
+    _write(f"{landing}/productos/a.csv", 'product_id;"precio_unitario";nombre_producto;stock_actual\r\n1;0.10;"a\r\n ""b"";";\r\n\r\n2;"";  x ;\r\n', 1_700_000_000)
+    _write(f"{landing}/pedidos/a.json", '[{"order_id": 1, "total_pedido": 0.10, "cupon": null}, {"order_id": 1, "cupon": "\\u00e9 "}]', 1_700_000_000)
+    _write(f"{landing}/pedidos/b.json", '[{"order_id": 1},', 1_700_000_000)
+    found = []
+    for entity, options in (("productos", {"sep": ";"}), ("pedidos", None)):
+        stream = bronze.file_stream(spark, landing, entity, options=options)
+        bronze.start(spark, stream, layout, entity, options=options, keep_text=True).awaitTermination()
+        found += bronze.landed_records(spark, layout, entity).collect()
+    assert [r["_source_file"] for r in found if r["registro"] is None] == ["/landing/pedidos/b.json"]
+    assert [r["_rescued_data"] for r in found if r["registro"] is None] == ['[{"order_id": 1},']
+    records = [json.loads(r["registro"]) for r in found if r["registro"]]
+    assert sorted(records, key=str) == sorted(
+        [
+            {"product_id": "1", "precio_unitario": "0.10", "nombre_producto": 'a\r\n "b";'},
+            {"product_id": "2", "precio_unitario": "", "nombre_producto": "  x "},
+            {"order_id": "1", "total_pedido": "0.10"},
+            {"order_id": "1", "cupon": "é "},
+        ],
+        key=str,
+    )
 
 
 def test_broken_json_file_stays_visible_and_stops_nothing(spark):
