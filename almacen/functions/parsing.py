@@ -52,4 +52,4 @@ def parse_int(c: str | Column) -> Column:
     c = _col(c)
     # The fraction is cut from the text, since a cast would round a long one up.
     whole = F.regexp_replace(c, r"^([+-]?)(\d*)\.\d*$", "$10$2")
-    return F.when(c.rlike(DECIMAL_TEXT), whole.try_cast("decimal(38,6)").try_cast("int"))
+    return F.when(c.rlike(DECIMAL_TEXT), whole.try_cast("decimal(38,18)").try_cast("int"))

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almacen.operators.reports import KNOWN_CHANNELS, MONEY, _anio, _mes, rfm_clientes
+from almacen.session import stored
 
 SEGMENTS = ("Retail", "Premium")
 
@@ -56,7 +57,7 @@ PROFILE = [
 
 def clusters_clientes(fact: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """Behaviour clusters from recency, frequency and spend (k-means on scaled features)."""
-    feats = customer_features(fact)
+    feats = stored(customer_features(fact).select("customer_key", "frecuencia", "monto", *BEHAVIOUR), "behaviour")
     pipeline = Pipeline(
         stages=[
             VectorAssembler(inputCols=BEHAVIOUR, outputCol="raw"),
@@ -102,7 +103,8 @@ def fit_segment_model(data: DataFrame):
 
 def segmento_predicho(fact: DataFrame, dim_cliente: DataFrame) -> DataFrame:
     """Retail or Premium for customers whose segment is missing or invalid."""
-    data = segment_model_data(fact, dim_cliente)
+    # Fitting reads the rows again and again.
+    data = stored(segment_model_data(fact, dim_cliente), "segments")
     model = fit_segment_model(data)
     unknown = data.where(F.col("etiqueta").isNull())
     scored = model.transform(unknown)

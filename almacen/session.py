@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the pipeline relies on. Adaptive execution re-plans joins from
 # runtime sizes (broadcasting a side only when its measured size is under the
@@ -65,6 +65,13 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark)}/almacen/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, written to a run folder and read from there, for whatever reads them several times."""
+    folder = new_run_dir(df.sparkSession, purpose)
+    df.write.parquet(folder)
+    return df.sparkSession.read.parquet(folder)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Point the context's reliable checkpoints at ``spark.checkpoint.dir``."""
     sc = spark.sparkContext

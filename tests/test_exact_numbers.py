@@ -13,7 +13,7 @@ from almacen.streaming.bronze import file_stream
 
 
 def test_integers_are_cut_not_rounded(spark):
-    cases = {"2.9999999": 2, "-3.9999999": -3, "3.": 3, ".5": 0, "-.5": 0, "1e2": 100, "+7": 7, "two": None, "99999999999": None, None: None}
+    cases = {"2.9999999": 2, "-3.9999999": -3, "3.": 3, ".5": 0, "-.5": 0, "1e2": 100, "2.9999999e0": 2, "29999999e-7": 2, "+7": 7, "two": None, "99999999999": None, None: None}
     rows = spark.createDataFrame([(k,) for k in cases], "t string").select("t", parse_int("t").alias("n"))
     assert {r["t"]: r["n"] for r in rows.collect()} == cases
 
