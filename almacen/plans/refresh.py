@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from almacen.model import ENTITIES, RULES, TABLE_KEYS
 from almacen.operators import star
 from almacen.operators.quality import DROP, enforce, rule_counts, violations
-from almacen.streaming import bronze, gold, silver, versions
+from almacen.streaming import bronze, compaction, gold, silver, versions
 from almacen.streaming.layout import Layout
 
 # Silver tables behind each gold table.
@@ -157,6 +157,16 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
     return union.groupBy("capa", "tabla").agg(F.count(F.lit(1)).alias("filas"))
 
 
+def compact(spark: SparkSession, layout: Layout) -> DataFrame:
+    """Merge the small files of every bronze and silver table: ``capa, tabla, filas, archivos_antes, archivos_despues``."""
+    found = []
+    for e in ENTITIES:
+        for layer, name, read in (("bronze", f"{e}_raw", bronze.read_bronze), ("silver", e, silver.read_silver)):
+            before, after = compaction.compact(spark, layout, layer, e)
+            found.append((layer, name, read(spark, layout, e).count(), before, after))
+    return spark.createDataFrame(found, "capa string, tabla string, filas long, archivos_antes long, archivos_despues long")
+
+
 def silver_key_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows and distinct keys of each silver table: ``tabla, filas, claves``."""
     layout = active(spark, root)

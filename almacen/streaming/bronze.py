@@ -25,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from almacen.model import ENTITIES, stored_type
 from almacen.sources.landing import type_records
 from almacen.streaming import versions
+from almacen.streaming.compaction import read_table
 from almacen.streaming.layout import Layout, batch_dir
 
 # Back-filled files carry old times; by default those a week older than the newest would be skipped.
@@ -223,7 +224,7 @@ def bronze_schema_ddl(schema: dict[str, str]) -> str:
 def read_bronze(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
     """The bronze table, every batch read with the current stored schema; empty before the first batch."""
     ddl = bronze_schema_ddl(read_schema(spark, layout.schema(entity), entity))
-    table = versions.read_if_present(spark, f"{layout.bronze(entity)}/batch_*", ddl)
+    table = read_table(spark, layout, "bronze", entity, ddl)
     return spark.createDataFrame([], ddl) if table is None else table
 
 
@@ -234,7 +235,7 @@ def landed_records(spark: SparkSession, layout: Layout, entity: str) -> DataFram
     file that broke off is one row without it, with its text in ``_rescued_data``.
     """
     ddl = f"_source_file string, _record_no int, _rescued_data string, {TEXT_COLUMN} string"
-    table = versions.read_if_present(spark, f"{layout.bronze(entity)}/batch_*", ddl)
+    table = read_table(spark, layout, "bronze", entity, ddl)
     table = spark.createDataFrame([], ddl) if table is None else table
     broken = F.when(F.col("_record_no") == 0, F.from_json("_rescued_data", "map<string,string>")[_BROKEN])
     return table.select(F.lit(entity).alias("entidad"), "_source_file", F.col(TEXT_COLUMN).alias("registro"), broken.alias("_rescued_data"))

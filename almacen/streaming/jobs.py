@@ -88,6 +88,17 @@ def full_refresh_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.table_counts(spark, state)
 
 
+def compactar_tablas(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and data files of the stored tables, before and after small files are merged."""
+    root = new_run_dir(spark, "compact")
+    landing, layout = f"{root}/landing", Layout(f"{root}/state")
+    for span in spans(spark, data_dir, SPANS):
+        replay(spark, data_dir, landing, span)
+        plan.run_bronze(spark, landing, layout, source="records")
+        plan.run_silver(spark, layout)
+    return plan.compact(spark, layout)
+
+
 def stream_kpi_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.kpi(spark, _incremental(spark, data_dir, "kpi-stream", with_sales=True))
 

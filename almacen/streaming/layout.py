@@ -27,6 +27,14 @@ class Layout:
     def silver(self, entity: str) -> str:
         return f"{self.root}/silver/{entity}"
 
+    def table(self, layer: str, entity: str) -> str:
+        """Folder of a table of the layers bronze or silver."""
+        return {"bronze": self.bronze, "silver": self.silver}[layer](entity)
+
+    def file_lists(self, layer: str, entity: str) -> str:
+        """Log of the lists of merged data files."""
+        return f"{self.root}/compacted/{layer}_{entity}"
+
     def seen_keys(self, entity: str) -> str:
         return f"{self.root}/state/{entity}_keys"
 

@@ -22,6 +22,7 @@ from almacen.operators.cleanse import CLEANERS, as_text
 from almacen.operators.dedup import first_seen
 from almacen.operators.quality import DROP, enforce, rule_counts, violations
 from almacen.streaming import bronze
+from almacen.streaming.compaction import read_table
 from almacen.streaming.layout import Layout, batch_dir
 from almacen.streaming.versions import append, latest, read_if_present
 
@@ -78,7 +79,7 @@ def start(spark: SparkSession, layout: Layout, entity: str, run: str = "") -> St
 def read_silver(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
     """The silver table: the union of every committed batch; empty before the first one."""
     columns = clean(bronze.read_bronze(spark, layout, entity), entity).drop(*ARRIVAL_ORDER).schema
-    table = read_if_present(spark, f"{layout.silver(entity)}/batch_*", columns)
+    table = read_table(spark, layout, "silver", entity, columns)
     return spark.createDataFrame([], columns) if table is None else table
 
 

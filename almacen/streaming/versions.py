@@ -14,10 +14,10 @@ from pyspark.sql.types import StructType
 _ENTRY = "version int, value string"
 
 
-def read_if_present(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame | None:
-    """The Parquet table under path, or None where nothing has been written yet."""
+def read_if_present(spark: SparkSession, path: str, schema: str | StructType, source: str = "parquet") -> DataFrame | None:
+    """The table under path, or None where nothing has been written yet."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        return spark.read.format(source).schema(schema).load(path)
     except AnalysisException as err:
         if err.getCondition() == "PATH_NOT_FOUND":
             return None
