@@ -7,12 +7,17 @@ of a run live in a new folder under ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from almacen.model import ENTITIES
+from almacen.operators.audit import utc_date
 from almacen.plans import refresh as plan
 from almacen.session import new_run_dir
-from almacen.streaming import bronze, sales
+from almacen.sources.raw import RawTables
+from almacen.streaming import bronze, fact_updates, sales, silver
 from almacen.streaming.layout import Layout
 from almacen.streaming.replay import replay, spans
 
@@ -99,6 +104,21 @@ def compactar_tablas(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.compact(spark, layout)
 
 
+def actualizar_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales of each order date after monthly refreshes that only add the lines they complete."""
+    layout, raw = Layout(new_run_dir(spark, "gold-updates")), RawTables(spark, data_dir)
+    tables = ("pedidos", "detalle_pedidos")
+    month = F.trunc(utc_date("_landed_at"), "month")
+    landed = {e: raw.entity(e).withColumn("mes", month) for e in tables}
+    months = landed["pedidos"].select("mes").union(landed["detalle_pedidos"].select("mes")).distinct().orderBy("mes").collect()
+    with ThreadPoolExecutor(len(tables)) as both:
+        for i, (first_day,) in enumerate(months):
+            take = lambda e: silver.process_batch(spark, layout, e, landed[e].where(F.col("mes") == F.lit(first_day)).drop("mes"), i, str(first_day))
+            list(both.map(take, tables))
+            fact_updates.update(spark, layout, str(first_day))
+    return fact_updates.sales_by_date(fact_updates.read(spark, layout))
+
+
 def stream_kpi_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.kpi(spark, _incremental(spark, data_dir, "kpi-stream", with_sales=True))
 

@@ -5,7 +5,9 @@ across micro-batches a key already admitted, even one whose record a rule then
 dropped, is never admitted again. The admitted keys are the stream's state:
 each batch appends its new keys to a key table under the layout root, in a
 folder named by batch id, and reads only the folders of earlier batches, so a
-replayed batch sees exactly the state it saw the first time.
+replayed batch sees exactly the state it saw the first time. Keys lie in folders
+by range. Ids are handed out in order, so a batch mostly brings keys of the
+newest ranges and reads those and the few others it has keys of, not all history.
 
 A fail rule raises before anything of the batch reaches the silver table; the
 stream stops and the rows committed by earlier batches stay readable.
@@ -13,7 +15,7 @@ stream stops and the rows committed by earlier batches stay readable.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -26,10 +28,22 @@ from almacen.streaming.compaction import read_table
 from almacen.streaming.layout import Layout, batch_dir
 from almacen.streaming.versions import append, latest, read_if_present
 
+KEY_RANGE = 1_000_000
 
-def _earlier_batches(spark: SparkSession, folder: str, batch_id: int, schema: str) -> DataFrame | None:
-    keys = read_if_present(spark, f"{folder}/batch_*", schema + ", _batch long")
-    return None if keys is None else keys.where(F.col("_batch") < batch_id).drop("_batch")
+
+def _range(key: str) -> Column:
+    return F.floor(F.col(key) / F.lit(KEY_RANGE)).cast("long")
+
+
+def seen_keys(spark: SparkSession, layout: Layout, entity: str, batch_id: int, arrived: DataFrame) -> DataFrame | None:
+    """Keys that earlier batches admitted, in those ranges that hold a key of ``arrived``; None before the first batch."""
+    key = ENTITIES[entity].key
+    keys = read_if_present(spark, layout.seen_keys(entity), f"{key} bigint, lote long, rango long")
+    if keys is None:
+        return None
+    # One number for every range, that is for every million keys at most.
+    ranges = [r[0] for r in arrived.select(_range(key)).distinct().collect() if r[0] is not None]
+    return keys.where(F.col("rango").isin(ranges) & (F.col("lote") < batch_id)).select(key)
 
 
 def clean(bronze_rows: DataFrame, entity: str) -> DataFrame:
@@ -44,7 +58,7 @@ def process_batch(spark: SparkSession, layout: Layout, entity: str, batch: DataF
     if batch_id < batches(spark, layout, entity):
         return  # complete, although the stream stopped before it could note so
     firsts = first_seen(clean(batch, entity), e.key)
-    seen = _earlier_batches(spark, layout.seen_keys(entity), batch_id, f"{e.key} bigint")
+    seen = seen_keys(spark, layout, entity, batch_id, batch)
     admitted = firsts if seen is None else firsts.join(seen, e.key, "left_anti")
     admitted = admitted.drop(*ARRIVAL_ORDER).persist()
     try:
@@ -56,9 +70,8 @@ def process_batch(spark: SparkSession, layout: Layout, entity: str, batch: DataF
         drops = [r for r in rules if r.severity == DROP]
         violations(admitted, drops, e.key).write.mode("overwrite").parquet(batch_dir(layout.quarantine(entity), batch_id))
         enforce(admitted, rules).write.mode("overwrite").parquet(batch_dir(layout.silver(entity), batch_id))
-        admitted.select(e.key, F.lit(batch_id).cast("long").alias("_batch")).write.mode("overwrite").parquet(
-            batch_dir(layout.seen_keys(entity), batch_id)
-        )
+        keys = admitted.select(e.key, _range(e.key).alias("rango")).repartition("rango")
+        keys.write.partitionBy("rango").mode("overwrite").parquet(f"{layout.seen_keys(entity)}/lote={batch_id}")
         append(spark, layout.taken(entity), batch_id + 1, run)
     finally:
         admitted.unpersist()
@@ -76,9 +89,12 @@ def start(spark: SparkSession, layout: Layout, entity: str, run: str = "") -> St
     )
 
 
-def read_silver(spark: SparkSession, layout: Layout, entity: str) -> DataFrame:
-    """The silver table: the union of every committed batch; empty before the first one."""
+def read_silver(spark: SparkSession, layout: Layout, entity: str, since: int = 0) -> DataFrame:
+    """The silver table: the union of every committed batch from ``since`` on; empty before the first one."""
     columns = clean(bronze.read_bronze(spark, layout, entity), entity).drop(*ARRIVAL_ORDER).schema
+    if since:
+        folders = [batch_dir(layout.silver(entity), i) for i in range(since, batches(spark, layout, entity))]
+        return spark.read.schema(columns).parquet(*folders) if folders else spark.createDataFrame([], columns)
     table = read_table(spark, layout, "silver", entity, columns)
     return spark.createDataFrame([], columns) if table is None else table
 
