@@ -8,6 +8,7 @@ of a run live in a new folder under ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from almacen.operators.audit import utc_date
 from almacen.plans import refresh as plan
 from almacen.session import new_run_dir
 from almacen.sources.raw import RawTables
-from almacen.streaming import bronze, fact_updates, sales, silver
+from almacen.streaming import bronze, fact_updates, observed_types, sales, silver
 from almacen.streaming.layout import Layout
 from almacen.streaming.replay import replay, spans
 
@@ -119,6 +120,18 @@ def actualizar_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_updates.sales_by_date(fact_updates.read(spark, layout))
 
 
+def tipos_observados(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each landed column really holds, what stands in the way of a narrower one, and since when."""
+    root = new_run_dir(spark, "types")
+    landing, layout = f"{root}/landing", Layout(f"{root}/state")
+    for span in spans(spark, data_dir, SPANS):
+        replay(spark, data_dir, landing, span)
+        streams = [observed_types.start(bronze.record_table_stream(spark, f"{landing}/{e}", e), layout, e) for e in ENTITIES]
+        for stream in streams:
+            stream.awaitTermination()
+    return reduce(DataFrame.unionByName, [observed_types.read(spark, layout, e) for e in ENTITIES])
+
+
 def stream_kpi_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.kpi(spark, _incremental(spark, data_dir, "kpi-stream", with_sales=True))
 

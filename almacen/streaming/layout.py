@@ -27,6 +27,9 @@ class Layout:
     def silver(self, entity: str) -> str:
         return f"{self.root}/silver/{entity}"
 
+    def observed_types(self, entity: str) -> str:
+        return f"{self.root}/types/{entity}"
+
     def table(self, layer: str, entity: str) -> str:
         """Folder of a table of the layers bronze or silver."""
         return {"bronze": self.bronze, "silver": self.silver}[layer](entity)
