@@ -40,7 +40,7 @@ def search_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every page as a WARC record, read the archives back, and list their records."""
-    return warc_chunks.archive_pages(_table(spark, data_dir, "pages")).withColumnRenamed("record_id", "page_id")
+    return warc_chunks.archive_pages(_table(spark, data_dir, "pages"), url_column="url").withColumnRenamed("record_id", "page_id")
 
 
 def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

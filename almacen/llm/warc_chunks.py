@@ -28,13 +28,13 @@ _URN = "urn:record:"
 
 
 def _cuts(data: bytes, chunk_bytes: int) -> list[int]:
-    """Ends of a payload's chunks. No chunk begins with a version line or has one after an empty line."""
-    version, hidden = _VERSION.encode(), (_END + _VERSION).encode()
+    """Ends of a payload's chunks. No chunk begins with a version line, even after a line break, or has one after an empty line."""
+    version, hidden = (_VERSION.encode(), f"\r\n{_VERSION}".encode()), (_END + _VERSION).encode()
     ends, start = [], 0
     while start < len(data) or not ends:
         end = min(start + chunk_bytes, len(data))
         if data.startswith(version, start):
-            end = start + 4
+            end = start + 6
         elif (at := data.find(hidden, start, end)) >= 0:
             end = at + len(_END) + 4
         ends.append(end)
@@ -42,8 +42,10 @@ def _cuts(data: bytes, chunk_bytes: int) -> list[int]:
     return ends
 
 
-def chunk_table(payloads: DataFrame, id_column: str, payload_column: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """record_key, record_id, chunk_no (from 0), last and chunk; a null or empty payload has one empty chunk.
+def chunk_table(
+    payloads: DataFrame, id_column: str, payload_column: str, chunk_bytes: int = CHUNK_BYTES, url_column: str | None = None
+) -> DataFrame:
+    """record_key, record_id, url, chunk_no (from 0), last and chunk; a null or empty payload has one empty chunk.
 
     A payload is also cut wherever it looks like the start of a record, so that
     readers may split archives at separators alone. Keys are dealt anew whenever
@@ -52,21 +54,22 @@ def chunk_table(payloads: DataFrame, id_column: str, payload_column: str, chunk_
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, record, payload in zip(*(batch.column(i).to_pylist() for i in range(2)), batch.column(2)):
+            for key, record, url, payload in zip(*(batch.column(i).to_pylist() for i in range(3)), batch.column(3)):
                 data = payload.as_py()
                 ends = _cuts(data, chunk_bytes)
                 for n, (start, end) in enumerate(zip([0, *ends], ends)):
-                    row = {"record_key": key, "record_id": record, "chunk_no": n, "last": n == len(ends) - 1, "chunk": data[start:end]}
+                    row = {"record_key": key, "record_id": record, "url": url, "chunk_no": n, "last": n == len(ends) - 1, "chunk": data[start:end]}
                     yield pa.RecordBatch.from_pylist([row], schema)
 
-    schema = pa.schema([("record_key", pa.int64()), ("record_id", pa.int64()), ("chunk_no", pa.int32()), ("last", pa.bool_()), ("chunk", pa.binary())])
-    rows = payloads.select(F.col(id_column).cast("bigint").alias("record_id"), F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("chunk"))
+    schema = pa.schema([("record_key", pa.int64()), ("record_id", pa.int64()), ("url", pa.string()), ("chunk_no", pa.int32()), ("last", pa.bool_()), ("chunk", pa.binary())])
+    url = F.lit(None).cast("string") if url_column is None else F.col(url_column)
+    rows = payloads.select(F.col(id_column).cast("bigint").alias("record_id"), url.alias("url"), F.coalesce(F.col(payload_column).cast("binary"), F.lit(b"")).alias("chunk"))
     simple = (F.octet_length("chunk") <= chunk_bytes) & ~F.contains("chunk", F.lit(_VERSION.encode()))
     # Even keys for one part and odd ones for the other, whatever tasks read them.
     key = lambda odd: (2 * F.monotonically_increasing_id() + odd).alias("record_key")
-    whole = rows.where(simple).select(key(0), "record_id", F.lit(0).alias("chunk_no"), F.lit(True).alias("last"), "chunk")
-    several = rows.where(~simple).select(key(1), "record_id", "chunk")
-    return whole.unionByName(several.mapInArrow(cut, "record_key bigint, record_id bigint, chunk_no int, last boolean, chunk binary"))
+    whole = rows.where(simple).select(key(0), "record_id", "url", F.lit(0).alias("chunk_no"), F.lit(True).alias("last"), "chunk")
+    several = rows.where(~simple).select(key(1), "record_id", "url", "chunk")
+    return whole.unionByName(several.mapInArrow(cut, "record_key bigint, record_id bigint, url string, chunk_no int, last boolean, chunk binary"))
 
 
 def payload_digests(chunks: DataFrame) -> DataFrame:
@@ -128,7 +131,8 @@ def write_archives(chunks: DataFrame, records: DataFrame, path: str) -> None:
     """Write gzipped WARC files from a chunk table and records with the columns of record_types.
 
     A revisit holds no payload and names its response. Records are named by
-    their keys; the given ids stand in fields of their own. A record in several
+    their keys; the given ids stand in fields of their own. Records without a URL
+    have their own name as target, and white space in a URL is left out. A record in several
     segments numbers them, and its last segment tells the total length.
     """
     urn = lambda record, n: F.concat(F.lit(f"<{_URN}"), record.cast("string"), F.lit("/"), n.cast("string"), F.lit(">"))
@@ -140,6 +144,8 @@ def write_archives(chunks: DataFrame, records: DataFrame, path: str) -> None:
         F.lit(f"{_VERSION}\r\n"),
         _line("WARC-Type", F.when(first, F.col("record_type")).otherwise("continuation")),
         _line("WARC-Record-ID", urn(record, n)),
+        _line("WARC-Date", F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        _line("WARC-Target-URI", F.coalesce(F.regexp_replace("url", r"[\x00-\x20\x7f]", ""), F.concat(F.lit(_URN), record.cast("string")))),
         _line("Given-ID", F.col("record_id").cast("string"), F.col("record_id").isNotNull()),
         _line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest"), first),
         _line("Payload-Length", F.col("payload_bytes").cast("string"), first),
@@ -179,17 +185,19 @@ def read_archives(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]
     return records, parsed.where("record_type != 'revisit'").select("record_key", "record_id", "chunk_no", "last", "chunk")
 
 
-def archive_pages(pages: DataFrame, id_column: str = "page_id", payload_column: str = "html", chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def archive_pages(
+    pages: DataFrame, id_column: str = "page_id", payload_column: str = "html", chunk_bytes: int = CHUNK_BYTES, url_column: str | None = None
+) -> DataFrame:
     """Write one record per row, read the archives back, and return what they hold.
 
     record_id, payload_bytes, payload_digest, record_type and refers_to; length
     and digest of a response come from the payload that was read, those of a
     revisit from its header. Null payloads are empty. Rows without an id or
-    with a repeated one are records like any other.
+    with a repeated one are records like any other. Other columns are ignored.
     """
     spark = pages.sparkSession
     folder = new_run_dir(spark, "warc")
-    chunk_table(pages, id_column, payload_column, chunk_bytes).write.option("compression", "zstd").parquet(f"{folder}/chunks")
+    chunk_table(pages, id_column, payload_column, chunk_bytes, url_column).write.option("compression", "zstd").parquet(f"{folder}/chunks")
     chunks = spark.read.parquet(f"{folder}/chunks")
     write_archives(chunks, record_types(payload_digests(chunks)), f"{folder}/archives")
     records, held = read_archives(spark, f"{folder}/archives")
