@@ -116,6 +116,24 @@ def encoder(spark: SparkSession, vocabulary_path: str | None = None, leaf_chars:
     return encode
 
 
+def checked_encoder(spark: SparkSession, vocabulary_path: str | None = None):
+    """Function from a text column to struct(token_ids, round_trip); round_trip says whether the ids decode to the very text."""
+    vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))
+
+    @F.arrow_udf("struct<token_ids:array<int>,round_trip:boolean>")
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(vocabulary.value, LEAF_CHARS)
+        for texts in batches:
+            rows, same = [], []
+            for t in texts.cast(pa.large_binary()):
+                data = t.as_py() or b""
+                rows.append(codec.encode(data.decode("utf-8", "replace")))
+                same.append(codec.decode(rows[-1]) == data)
+            yield pa.StructArray.from_arrays([_lists(rows), pa.array(same, pa.bool_())], names=["token_ids", "round_trip"])
+
+    return encode
+
+
 def decoder(spark: SparkSession, vocabulary_path: str | None = None):
     """Function from a column of token ids to the bytes they stand for; null decodes as no bytes."""
     vocabulary = spark.sparkContext.broadcast(read_vocabulary(vocabulary_path))

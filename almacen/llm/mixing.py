@@ -142,8 +142,10 @@ def mix_documents(
     docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"), words.alias("size")).write.parquet(folder)
     sizes = spark.read.parquet(folder)
     solved = solve_rates(sizes, source_targets(sizes, weights)).withColumnRenamed("source", "of")
+    # As texts, ids pass through pandas unchanged even where some are missing.
+    id_type = sizes.schema["doc_id"].dataType
     rated = sizes.join(solved, F.col("source").eqNullSafe(F.col("of"))).select(
-        "doc_id",
+        F.col("doc_id").cast("string").alias("doc_id"),
         "source",
         "size",
         "source_size",
@@ -152,9 +154,10 @@ def mix_documents(
         F.xxhash64("doc_id", "size").alias("order"),
         F.pmod(F.xxhash64("doc_id", "source"), F.ceil(F.col("n_docs") / ROUNDING_GROUP)).alias("part"),
     )
-    return rated.groupBy("source", "part").applyInPandas(
-        _whole_copies, "doc_id long, source string, size long, source_size long, target double, copies int"
+    mixed = rated.groupBy("source", "part").applyInPandas(
+        _whole_copies, "doc_id string, source string, size long, source_size long, target double, copies int"
     )
+    return mixed.withColumn("doc_id", F.col("doc_id").cast(id_type))
 
 
 def taken_words(mixed: DataFrame) -> DataFrame:
