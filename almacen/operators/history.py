@@ -24,15 +24,20 @@ def _valid(entity: str):
     return passes([r for r in RULES[entity] if r.severity == DROP])
 
 
-def historia_clientes(clientes_raw: DataFrame) -> DataFrame:
-    """Every version of each customer's data, with the period in which it was valid.
+def valid_customers(clientes_raw: DataFrame) -> DataFrame:
+    """Cleaned customer records without those that break the email rule."""
+    return CLEANERS["clientes"](clientes_raw).where(_valid("clientes") & F.col("customer_id").isNotNull())
+
+
+def customer_versions(records: DataFrame) -> DataFrame:
+    """Versions of each customer's data from cleaned records.
 
-    Records that break the email rule are left out. Of records landed at the
-    same time the last one counts; a version begins where a column changes.
+    Of records landed at the same time the last one counts; a version begins
+    where a column changes. A version may stand in for the records that it was
+    made of, as one landed when it began.
     """
-    valid = CLEANERS["clientes"](clientes_raw).where(_valid("clientes") & F.col("customer_id").isNotNull())
     same_time = Window.partitionBy("customer_id", "_landed_at").orderBy(F.desc("_record_no"), F.desc("_source_file"))
-    records = valid.withColumn("nth", F.row_number().over(same_time)).where("nth = 1")
+    records = records.withColumn("nth", F.row_number().over(same_time)).where("nth = 1")
     data = star.DIM_CLIENTE_COLUMNS
     arrivals = Window.partitionBy("customer_id").orderBy("_landed_at")
     values = F.struct(*data)
@@ -41,6 +46,11 @@ def historia_clientes(clientes_raw: DataFrame) -> DataFrame:
     return begins.select(*data, F.col("_landed_at").alias("valido_desde"), until.alias("valido_hasta"), until.isNull().alias("vigente"))
 
 
+def historia_clientes(clientes_raw: DataFrame) -> DataFrame:
+    """Every version of each customer's data, with the period in which it was valid."""
+    return customer_versions(valid_customers(clientes_raw))
+
+
 def recuperar_ventas_rechazadas(pedidos_raw: DataFrame, detalle_raw: DataFrame) -> DataFrame:
     """Sales lines lost because the first record of the line or of its order was invalid, from the first valid ones."""
 

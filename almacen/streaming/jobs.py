@@ -18,9 +18,9 @@ from almacen.operators.audit import utc_date
 from almacen.plans import refresh as plan
 from almacen.session import new_run_dir
 from almacen.sources.raw import RawTables
-from almacen.streaming import bronze, fact_updates, observed_types, sales, silver
+from almacen.streaming import bronze, customer_history, fact_updates, monitor, observed_types, sales, silver
 from almacen.streaming.layout import Layout
-from almacen.streaming.replay import replay, spans
+from almacen.streaming.replay import replay, spans, within
 
 SPANS = 2
 
@@ -132,6 +132,28 @@ def tipos_observados(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [observed_types.read(spark, layout, e) for e in ENTITIES])
 
 
+def historia_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history of customer data after its updates."""
+    root = new_run_dir(spark, "history")
+    landing, layout = f"{root}/landing", Layout(f"{root}/state")
+    for span in spans(spark, data_dir, SPANS):
+        replay(spark, data_dir, landing, span, ["clientes"])
+        bronze.start(spark, bronze.record_table_stream(spark, f"{landing}/clientes", "clientes"), layout, "clientes").awaitTermination()
+        customer_history.start(spark, layout).awaitTermination()
+    return customer_history.read(spark, layout)
+
+
+def monitor_archivos_landing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing volume per entity and day, counted as files arrive."""
+    root = new_run_dir(spark, "monitor")
+    landing, layout = f"{root}/landing", Layout(f"{root}/state")
+    for span in spans(spark, data_dir, SPANS):
+        replay(spark, data_dir, landing, span)
+        within(RawTables(spark, data_dir).archivos, span).write.mode("append").parquet(f"{landing}/archivos")
+        monitor.start(spark, landing, layout).awaitTermination()
+    return monitor.read(spark, layout)
+
+
 def stream_kpi_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.kpi(spark, _incremental(spark, data_dir, "kpi-stream", with_sales=True))
 

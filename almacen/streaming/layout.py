@@ -30,6 +30,12 @@ class Layout:
     def observed_types(self, entity: str) -> str:
         return f"{self.root}/types/{entity}"
 
+    def history(self, entity: str) -> str:
+        return f"{self.root}/history/{entity}"
+
+    def monitor(self) -> str:
+        return f"{self.root}/monitor"
+
     def table(self, layer: str, entity: str) -> str:
         """Folder of a table of the layers bronze or silver."""
         return {"bronze": self.bronze, "silver": self.silver}[layer](entity)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almacen.model import ENTITIES
@@ -23,14 +23,16 @@ def spans(spark: SparkSession, data_dir: str, parts: int) -> list[tuple]:
     return list(zip([None, *edges], [*edges, None]))
 
 
-def replay(spark: SparkSession, data_dir: str, landing_dir: str, span: tuple, entities: Iterable[str] = ENTITIES) -> None:
-    """Append the records landed after the span's start, up to and including its end."""
+def within(landed: DataFrame, span: tuple) -> DataFrame:
+    """Rows landed after the span's start, up to and including its end."""
     after, until = span
+    if after is not None:
+        landed = landed.where(F.col("_landed_at") > F.lit(after))
+    return landed if until is None else landed.where(F.col("_landed_at") <= F.lit(until))
+
+
+def replay(spark: SparkSession, data_dir: str, landing_dir: str, span: tuple, entities: Iterable[str] = ENTITIES) -> None:
+    """Append the records that landed within the span."""
     raw = RawTables(spark, data_dir)
     for e in entities:
-        records = raw.entity(e)
-        if after is not None:
-            records = records.where(F.col("_landed_at") > F.lit(after))
-        if until is not None:
-            records = records.where(F.col("_landed_at") <= F.lit(until))
-        records.write.mode("append").parquet(f"{landing_dir}/{e}")
+        within(raw.entity(e), span).write.mode("append").parquet(f"{landing_dir}/{e}")

@@ -1,12 +1,15 @@
 """Later versions of landed records. The records are made up for the tests."""
 
+import tempfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from almacen import jobs
 from almacen.operators import history
-from tests.helpers import customer, line, order, warehouse
+from almacen.streaming import customer_history
+from almacen.streaming.layout import Layout
+from tests.helpers import CLIENTES, customer, line, order, warehouse
 
 
 def test_customer_versions(spark):
@@ -20,6 +23,27 @@ def test_customer_versions(spark):
     assert rows[0]["valido_hasta"] == rows[1]["valido_desde"] and rows[2]["valido_hasta"] is None
 
 
+def test_history_updated_in_steps_equals_one_made_at_once(spark, monkeypatch):
+    monkeypatch.setattr(customer_history, "CUSTOMER_RANGE", 10)
+    layout = Layout(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    steps = [
+        [customer(1), customer(11), customer(25, email="bad")],
+        [customer(1, n=1), customer(1, ciudad="Cusco", n=2), customer(12, n=2)],
+        [customer(1, n=3), customer(25, n=3), customer(12, email="bad", n=4)],
+    ]
+    landed = []
+    for i, rows in enumerate(steps):
+        landed += rows
+        customer_history.merge(spark, layout, spark.createDataFrame(rows, CLIENTES), i)
+        # A batch that is replayed changes nothing.
+        customer_history.merge(spark, layout, spark.createDataFrame(rows, CLIENTES), i)
+        found = customer_history.read(spark, layout)
+        whole = history.historia_clientes(spark.createDataFrame(landed, CLIENTES))
+        assert found.columns == whole.columns and sorted(found.collect(), key=str) == sorted(whole.collect(), key=str)
+    touched = {r[0] for r in spark.read.parquet(f"{layout.history('clientes')}").where("lote = 2").select("rango").distinct().collect()}
+    assert touched == {0, 2}
+
+
 def test_corrected_records_recover_sales(spark):
     w = warehouse(
         spark,

@@ -44,3 +44,10 @@ def test_rebuild_replaces_every_table(spark, small_dir):
     assert len(rows) == 12
     assert rows["bronze", "pedidos_raw"] == spark.read.parquet(f"{small_dir}/pedidos_raw.parquet").count()
     assert rows["gold", "fact_ventas"] == jobs.fact_ventas(spark, small_dir).count()
+
+
+def test_stored_history_and_landing_monitor_equal_batch(spark, small_dir):
+    for job in ("historia_clientes", "monitor_archivos_landing"):
+        got = getattr(streaming, job)(spark, small_dir)
+        expected = getattr(jobs, job)(spark, small_dir)
+        assert same(rows_of_spark(got), rows_of_spark(expected.select(got.columns)))
