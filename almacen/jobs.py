@@ -340,6 +340,16 @@ def recuperar_ventas_rechazadas(spark: SparkSession, data_dir: str) -> DataFrame
     return history.recuperar_ventas_rechazadas(raw.pedidos, raw.detalle_pedidos)
 
 
+def ventas_vigentes(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return history.ventas_vigentes(_w(spark, data_dir).fact_ventas, raw.pedidos, raw.detalle_pedidos)
+
+
+def ventas_a_su_fecha(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = RawTables(spark, data_dir)
+    return history.ventas_a_su_fecha(_w(spark, data_dir).fact_ventas, raw.clientes, raw.productos)
+
+
 def maduracion_ventas_mensuales(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables(spark, data_dir)
     return history.maduracion_ventas_mensuales(_w(spark, data_dir).fact_ventas, raw.pedidos, raw.detalle_pedidos)

@@ -69,6 +69,56 @@ def recuperar_ventas_rechazadas(pedidos_raw: DataFrame, detalle_raw: DataFrame)
     )
 
 
+def ventas_vigentes(fact: DataFrame, pedidos_raw: DataFrame, detalle_raw: DataFrame) -> DataFrame:
+    """Sales by the newest valid record of each order and line, and how they differ from the fact.
+
+    ``cambio`` is ``nueva`` for lines that the fact lacks, ``igual`` or ``corregida``.
+    """
+
+    def last_valid(raw: DataFrame, entity: str) -> DataFrame:
+        newest = Window.partitionBy(ENTITIES[entity].key).orderBy(*[F.desc(c) for c in ARRIVAL_ORDER])
+        return CLEANERS[entity](raw).where(_valid(entity)).withColumn("nth", F.row_number().over(newest)).where("nth = 1")
+
+    sales = enforce(star.fact_ventas_candidates(last_valid(detalle_raw, "detalle_pedidos"), last_valid(pedidos_raw, "pedidos")), RULES["fact_ventas"])
+    columns = F.struct(*star.FACT_COLUMNS)
+    published = fact.select(F.col("order_item_id").alias("published_id"), columns.alias("published"))
+    change = F.when(F.col("published").isNull(), "nueva").when(columns == F.col("published"), "igual").otherwise("corregida")
+    return sales.join(published, F.col("order_item_id") == F.col("published_id"), "left").select(*star.FACT_COLUMNS, change.alias("cambio"))
+
+
+def _by_date(raw: DataFrame, entity: str, columns: list[str]) -> DataFrame:
+    """``id, desde, hasta, datos``: which data of a customer or product hold on a date.
+
+    On each date it is the last valid record landed by then; before the first
+    one has landed, it is that one.
+    """
+    records = CLEANERS[entity](raw).where(_valid(entity)).select(
+        F.col(ENTITIES[entity].key).alias("id"), utc_date("_landed_at").alias("desde"), F.struct(*ARRIVAL_ORDER).alias("arrival"), F.struct(*columns).alias("datos")
+    )
+    daily = records.groupBy("id", "desde").agg(F.max_by("datos", "arrival").alias("datos"), F.min_by("datos", "arrival").alias("first"))
+    dates = Window.partitionBy("id").orderBy("desde")
+    periods = daily.select("id", "desde", F.lead("desde").over(dates).alias("hasta"), "datos", "first", F.lag("desde").over(dates).isNull().alias("begins"))
+    earlier = periods.where("begins").select("id", F.lit(None).cast("date").alias("desde"), F.col("desde").alias("hasta"), F.col("first").alias("datos"))
+    return periods.select("id", "desde", "hasta", "datos").unionByName(earlier)
+
+
+def ventas_a_su_fecha(fact: DataFrame, clientes_raw: DataFrame, productos_raw: DataFrame) -> DataFrame:
+    """Sales lines with the customer and product data that held on their order date."""
+    sales = fact.select("order_item_id", date_from_key("date_key").alias("fecha"), "customer_key", "product_key", "monto_total")
+
+    def dated(sales: DataFrame, key: str, periods: DataFrame, name: str) -> DataFrame:
+        p = periods.select(F.col("id").alias(f"{name}_id"), "desde", "hasta", F.col("datos").alias(name))
+        holds = F.expr("(desde is null or fecha >= desde) and (hasta is null or fecha < hasta)")
+        return sales.join(p, (F.col(key) == F.col(f"{name}_id")) & holds, "left").drop("desde", "hasta", f"{name}_id")
+
+    sales = dated(sales, "customer_key", _by_date(clientes_raw, "clientes", ["segmento", "ciudad", "pais"]), "cliente")
+    sales = dated(sales, "product_key", _by_date(productos_raw, "productos", ["categoria", "precio_unitario"]), "producto")
+    return sales.select(
+        "order_item_id", "fecha", "customer_key", "product_key", "cliente.segmento", "cliente.ciudad", "cliente.pais",
+        "producto.categoria", F.col("producto.precio_unitario").alias("precio_lista"), "monto_total",
+    )
+
+
 def maduracion_ventas_mensuales(fact: DataFrame, pedidos_raw: DataFrame, detalle_raw: DataFrame) -> DataFrame:
     """Sales of each order month by the month in which they became known, and their running total.
 

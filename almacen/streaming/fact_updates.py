@@ -33,13 +33,18 @@ def _updates(spark: SparkSession, layout: Layout) -> list[dict]:
     return [] if entries is None else [json.loads(r["value"]) for r in entries.orderBy("version").collect()]
 
 
-def read(spark: SparkSession, layout: Layout) -> DataFrame:
-    """The fact's rows, each with the run that added it in ``ejecucion``."""
+def finished(spark: SparkSession, layout: Layout) -> list[str]:
+    """Names of the updates that count, oldest first."""
+    return [u["name"] for u in _updates(spark, layout)]
+
+
+def read(spark: SparkSession, layout: Layout, updates: list[str] | None = None) -> DataFrame:
+    """The fact's rows, or those of some updates, each with the run that added it in ``ejecucion``."""
     empty = star.fact_ventas_candidates(silver.read_silver(spark, layout, "detalle_pedidos"), silver.read_silver(spark, layout, "pedidos"))
     columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in empty.schema) + ", ejecucion string, actualizacion string"
     lines = versions.read_if_present(spark, f"{layout.gold(TABLE)}/lines", columns)
     lines = spark.createDataFrame([], columns) if lines is None else lines
-    return lines.where(F.col("actualizacion").isin([u["name"] for u in _updates(spark, layout)])).select(*empty.columns, "ejecucion")
+    return lines.where(F.col("actualizacion").isin(finished(spark, layout) if updates is None else updates)).select(*empty.columns, "ejecucion")
 
 
 def update(spark: SparkSession, layout: Layout, run: str = "") -> int:

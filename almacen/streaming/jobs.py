@@ -18,7 +18,7 @@ from almacen.operators.audit import utc_date
 from almacen.plans import refresh as plan
 from almacen.session import new_run_dir
 from almacen.sources.raw import RawTables
-from almacen.streaming import bronze, customer_history, fact_updates, monitor, observed_types, sales, silver
+from almacen.streaming import activity, bronze, customer_history, fact_updates, monitor, observed_types, sales, silver
 from almacen.streaming.layout import Layout
 from almacen.streaming.replay import replay, spans, within
 
@@ -120,6 +120,17 @@ def actualizar_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_updates.sales_by_date(fact_updates.read(spark, layout))
 
 
+def clientes_activos_moviles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers who bought in the last 7, 30 and 90 days, for every day."""
+    layout, raw = Layout(new_run_dir(spark, "activity")), RawTables(spark, data_dir)
+    for i, span in enumerate(spans(spark, data_dir, SPANS)):
+        for e in ("pedidos", "detalle_pedidos"):
+            silver.process_batch(spark, layout, e, within(raw.entity(e), span), i, str(i))
+        fact_updates.update(spark, layout, str(i))
+        activity.update(spark, layout)
+    return activity.active_customers(spark, layout)
+
+
 def tipos_observados(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each landed column really holds, what stands in the way of a narrower one, and since when."""
     root = new_run_dir(spark, "types")

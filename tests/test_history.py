@@ -9,7 +9,7 @@ from almacen import jobs
 from almacen.operators import history
 from almacen.streaming import customer_history
 from almacen.streaming.layout import Layout
-from tests.helpers import CLIENTES, customer, line, order, warehouse
+from tests.helpers import CLIENTES, customer, line, order, product, warehouse
 
 
 def test_customer_versions(spark):
@@ -54,6 +54,31 @@ def test_corrected_records_recover_sales(spark):
     assert {(r["order_item_id"], r["pedido_recuperado"], r["linea_recuperada"]) for r in rows} == {(11, False, True), (20, True, False)}
 
 
+def test_newest_valid_records_replace_older_ones(spark):
+    w = warehouse(
+        spark,
+        pedidos=[order(1, n=0), order(1, estado="cancelado", n=5), order(1, total="-1", n=6), order(2), order(4)],
+        detalle=[line(10, 1), line(11, 2), line(12, 2), line(12, 2, cantidad="3", n=4), line(13, 2, cantidad="0"), line(13, 2, n=2), line(14, 4), line(14, 9, n=1)],
+    )
+    rows = {r["order_item_id"]: r for r in history.ventas_vigentes(w.fact_ventas, w.pedidos_raw, w.detalle_pedidos_raw).collect()}
+    assert {i: r["cambio"] for i, r in rows.items()} == {10: "corregida", 11: "igual", 12: "corregida", 13: "nueva"}
+    assert rows[10]["estado_pedido"] == "cancelado" and rows[12]["cantidad"] == 3
+
+
+def test_sales_keep_the_data_of_their_date(spark):
+    """Orders of 7 January, day 6; customers and products change before and after."""
+    w = warehouse(
+        spark,
+        clientes=[customer(1, ciudad="Lima", n=2), customer(1, ciudad="Cusco", n=6, rec=1), customer(1, ciudad="Puno", n=6, rec=2), customer(1, ciudad="Ica", n=7), customer(2, ciudad="Ica", n=9, rec=1), customer(2, ciudad="Lima", n=9, rec=2), customer(3, email="bad")],
+        productos=[product(1, precio="5.00", n=8), product(1, precio="0", n=1), product(1, precio="6.00", n=9)],
+        pedidos=[order(1, cid=1), order(2, cid=2), order(3, cid=3)],
+        detalle=[line(10, 1), line(20, 2), line(30, 3, pid=77)],
+    )
+    rows = {r["order_item_id"]: r for r in history.ventas_a_su_fecha(w.fact_ventas, w.clientes_raw, w.productos_raw).collect()}
+    assert {i: r["ciudad"] for i, r in rows.items()} == {10: "Puno", 20: "Ica", 30: None}
+    assert rows[10]["precio_lista"] == Decimal("5.00") and rows[30]["precio_lista"] is None
+
+
 def test_months_grow_as_records_land(spark):
     w = warehouse(spark, pedidos=[order(1, n=0), order(2, n=40)], detalle=[line(10, 1), line(11, 1, n=70), line(20, 2)])
     rows = history.maduracion_ventas_mensuales(w.fact_ventas, w.pedidos_raw, w.detalle_pedidos_raw).orderBy("mes_llegada").collect()
