@@ -142,6 +142,14 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
     return gold.read(spark, active(spark, root).gold("fact_ventas"))
 
 
+def read_sales(spark: SparkSession, root: str) -> DataFrame:
+    """The sales fact with the category and segment of its dimensions, where they have them."""
+    table = lambda name: gold.read(spark, active(spark, root).gold(name))
+    products = table("dim_producto").select("product_key", "categoria")
+    customers = table("dim_cliente").select("customer_key", "segmento")
+    return table("fact_ventas").join(products, "product_key", "left").join(customers, "customer_key", "left").select(*star.FACT_COLUMNS, "categoria", "segmento")
+
+
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows of every table of the three layers: ``capa, tabla, filas``."""
     layout = active(spark, root)
