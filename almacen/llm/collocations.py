@@ -32,9 +32,9 @@ UNKNOWN = "und"
 
 # Bytes of text that a task counts at a time, and bytes of text whose phrases make one shard.
 FLUSH_BYTES = 4 << 20
-SHARD_BYTES = 6 << 20
+SHARD_BYTES = 2 << 20
 # Shards that stripes are dealt out to at once. More of them are reached in several rounds.
-FAN_OUT = 256
+FAN_OUT = 4096
 
 _GAP, _BREAK = 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -100,8 +100,9 @@ def _binary(value: bytes) -> pa.Scalar:
 
 
 def _merged(parts: list[pa.Table]) -> pa.Table:
-    """Stripes merged element by element."""
+    """Stripes merged element by element. Empties the list, so that its tables don't stay beside their copy."""
     whole = pa.concat_tables(parts).combine_chunks()
+    parts.clear()
     if not len(whole):
         return whole
     keys = whole["key"].combine_chunks().dictionary_encode()
