@@ -15,6 +15,7 @@ checkpoints, and readers move to it only once it is complete.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from almacen.model import ENTITIES, RULES, TABLE_KEYS
 from almacen.operators import star
 from almacen.operators.quality import DROP, enforce, rule_counts, violations
-from almacen.streaming import bronze, compaction, gold, silver, versions
+from almacen.streaming import archive, bronze, compaction, gold, silver, versions
 from almacen.streaming.layout import Layout
 
 # Silver tables behind each gold table.
@@ -53,9 +54,22 @@ def _await(queries) -> None:
 
 
 def run_bronze(
-    spark: SparkSession, landing_dir: str, layout: Layout, source: str = "files", options: dict[str, dict[str, str]] | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    layout: Layout,
+    source: str = "files",
+    options: dict[str, dict[str, str]] | None = None,
+    archive_dir: str | None = None,
 ) -> None:
     """Land every entity's new input: ``files`` (CSV/JSON) or ``records`` (record tables)."""
+    if archive_dir:
+        if source != "files":
+            raise ValueError("only landed files can be archived")
+        with ThreadPoolExecutor(len(ENTITIES)) as pool:
+            runs = [pool.submit(archive.land_and_archive, spark, landing_dir, layout, e, archive_dir, options=(options or {}).get(e)) for e in ENTITIES]
+        for run in runs:
+            run.result()
+        return
     queries = []
     for e in ENTITIES:
         own = (options or {}).get(e)
@@ -107,24 +121,31 @@ def run_gold(spark: SparkSession, layout: Layout, run: str = "") -> list[str]:
     return published
 
 
-def _run_layers(spark: SparkSession, landing_dir: str, layout: Layout, source: str, options) -> str:
+def _run_layers(spark: SparkSession, landing_dir: str, layout: Layout, source: str, options, archive_dir: str | None = None) -> str:
     run = uuid.uuid4().hex[:12]
-    run_bronze(spark, landing_dir, layout, source, options)
+    run_bronze(spark, landing_dir, layout, source, options, archive_dir)
     run_silver(spark, layout, run)
     run_gold(spark, layout, run)
     return run
 
 
 def refresh(
-    spark: SparkSession, landing_dir: str, root: str, source: str = "files", options: dict[str, dict[str, str]] | None = None
+    spark: SparkSession,
+    landing_dir: str,
+    root: str,
+    source: str = "files",
+    options: dict[str, dict[str, str]] | None = None,
+    archive_dir: str | None = None,
 ) -> str:
     """Run one refresh over ``landing_dir`` with state under ``root``; returns the run id.
 
     ``source`` says what the landing folder holds per entity: ``files`` (CSV
     and JSON files) or ``records`` (Parquet record tables). ``options`` gives
-    reader options per entity, such as ``{"productos": {"sep": ";"}}``.
+    reader options per entity, such as ``{"productos": {"sep": ";"}}``. With
+    ``archive_dir``, files leave the landing folder once they are stored; see
+    :mod:`almacen.streaming.archive`.
     """
-    return _run_layers(spark, landing_dir, active(spark, root), source, options)
+    return _run_layers(spark, landing_dir, active(spark, root), source, options, archive_dir)
 
 
 def rebuild(

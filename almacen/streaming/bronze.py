@@ -41,7 +41,9 @@ TEXT_COLUMN = "_record"
 
 def _landed_file(source_prefix: str):
     """The file's path below the landing folder, under source_prefix, and its landing time."""
-    relative = F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1)
+    # Spark gives the path as a URL, in which a plus sign stands for itself.
+    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    relative = F.regexp_extract(path, r"([^/]+/[^/]+)$", 1)
     return [
         F.concat(F.lit(source_prefix.rstrip("/") + "/"), relative).alias("_file"),
         F.col("_metadata.file_modification_time").alias("_landed"),
@@ -87,7 +89,7 @@ def parse_csv(
         schema = ", ".join(f"{c} string" for c in [*columns, _BROKEN])
         # A blank line of a file with CRLF is a lone carriage return.
         blank = (F.col("c0") == "\r") & F.coalesce(*columns[1:], F.lit(None).cast("string")).isNull()
-        spark.read.options(**settings).schema(schema).csv(paths).where(~F.coalesce(blank, F.lit(False))).select(
+        spark.read.options(**settings).schema(schema).csv(_literal(paths)).where(~F.coalesce(blank, F.lit(False))).select(
             *_landed_file(source_prefix),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("seq"),
@@ -102,6 +104,22 @@ def parse_csv(
         width = widest
 
 
+def _literal(paths: list[str]) -> list[str]:
+    """Paths in which brackets and the like stand for themselves, not for a pattern."""
+    return [re.sub(r"([\\\[\]{}*?])", r"\\\1", p) for p in paths]
+
+
+def parse_files(
+    spark: SparkSession, paths: list[str], layout: Layout, entity: str, source_prefix: str = "/landing", options: dict[str, str] | None = None
+) -> DataFrame:
+    """The records of whole files: ``_file, _landed, _record_no, fields, broken``."""
+    if ENTITIES[entity].file_format == "csv":
+        width = len(read_schema(spark, layout.schema(entity), entity))
+        return number_csv(parse_csv(spark, paths, width, source_prefix, layout.staging(entity), options))
+    files = spark.read.options(**(options or {})).text(_literal(paths), wholetext=True)
+    return parse_json(files.select(*_landed_file(source_prefix), "value"), options)
+
+
 def number_csv(lines: DataFrame) -> DataFrame:
     """Stored CSV rows as ``_file, _landed, _record_no, fields``, numbered in file order.
 
@@ -241,6 +259,19 @@ def landed_records(spark: SparkSession, layout: Layout, entity: str) -> DataFram
     return table.select(F.lit(entity).alias("entidad"), "_source_file", F.col(TEXT_COLUMN).alias("registro"), broken.alias("_rescued_data"))
 
 
+def store(
+    spark: SparkSession, records: DataFrame, layout: Layout, entity: str, batch_id: int, file_format: str, keep_text: bool = False
+) -> None:
+    """Write parsed records as one batch of the bronze table, after widening its stored schema; see :func:`widen`."""
+    records = records.persist()
+    try:
+        schema = widen(read_schema(spark, layout.schema(entity), entity), records, file_format)
+        write_schema(spark, layout.schema(entity), schema)
+        land(records, schema, keep_text).write.mode("overwrite").parquet(batch_dir(layout.bronze(entity), batch_id))
+    finally:
+        records.unpersist()
+
+
 def start(
     spark: SparkSession,
     records: DataFrame,
@@ -256,23 +287,18 @@ def start(
     stream stops when no new input is left. ``keep_text`` also stores every
     record's fields as they landed.
     """
+    if versions.latest(spark, layout.archive_log(entity))[1]:
+        raise ValueError(f"files of {entity} are archived once they have landed; go on landing them with the archive")
     by_path = records.columns == ["path"]
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        schema = read_schema(spark, layout.schema(entity), entity)
         if by_path:
             # A micro-batch holds a bounded number of files; only their paths come here.
             paths = [r["path"] for r in batch.collect()]
             if not paths:
                 return
-            batch = number_csv(parse_csv(spark, paths, len(schema), source_prefix, layout.staging(entity), options))
-        batch = batch.persist()
-        try:
-            schema = widen(schema, batch, "csv" if by_path else "json")
-            write_schema(spark, layout.schema(entity), schema)
-            land(batch, schema, keep_text).write.mode("overwrite").parquet(batch_dir(layout.bronze(entity), batch_id))
-        finally:
-            batch.unpersist()
+            batch = parse_files(spark, paths, layout, entity, source_prefix, options)
+        store(spark, batch, layout, entity, batch_id, "csv" if by_path else "json", keep_text)
 
     return (
         records.writeStream.foreachBatch(write_batch)

@@ -24,7 +24,7 @@ SMALL_FILE = 64 << 20
 _FILES = "path string, length long"
 
 
-def _batch_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
+def batch_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
     """Path, size and micro-batch of every data file in the folders of micro-batches."""
     listed = versions.read_if_present(spark, f"{table_dir}/batch_*", "path string, modificationTime timestamp, length long, content binary", "binaryFile")
     if listed is None:
@@ -34,7 +34,7 @@ def _batch_files(spark: SparkSession, table_dir: str) -> DataFrame | None:
 
 def data_files(spark: SparkSession, layout: Layout, layer: str, entity: str) -> DataFrame | None:
     """The table's current data files, ``path, length, batch``; merged ones have no batch. None before the first micro-batch."""
-    files = _batch_files(spark, layout.table(layer, entity))
+    files = batch_files(spark, layout.table(layer, entity))
     entry = versions.latest(spark, layout.file_lists(layer, entity))[1]
     if files is None or entry is None:
         return files

@@ -21,6 +21,17 @@ class Layout:
         """Parsed rows of the CSV files of one micro-batch; the next one replaces them."""
         return f"{self.root}/staging/{entity}"
 
+    def archive_log(self, entity: str) -> str:
+        """Log of the steps of landing and archiving."""
+        return f"{self.root}/archived/{entity}_log"
+
+    def archive_lists(self, entity: str) -> str:
+        """The files of every archived batch, as they waited in the landing folder."""
+        return f"{self.root}/archived/{entity}_lists"
+
+    def archived(self, entity: str) -> str:
+        return f"{self.root}/archived/{entity}"
+
     def schema(self, entity: str) -> str:
         return f"{self.root}/schemas/{entity}"
 
