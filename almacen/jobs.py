@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from almacen.model import ENTITIES
-from almacen.operators import audit, history, learning, mining, reports
+from almacen.operators import anomalies, audit, history, learning, mining, reports
 from almacen.operators.dedup import first_seen
 from almacen.plans import quality
 from almacen.plans.warehouse import Warehouse
@@ -384,6 +384,11 @@ def pronostico_ventas_mensual(spark: SparkSession, data_dir: str) -> DataFrame:
     return learning.pronostico_ventas_mensual(w.fact_ventas, w.dim_producto)
 
 
+def ventas_anomalas(spark: SparkSession, data_dir: str) -> DataFrame:
+    w = _w(spark, data_dir)
+    return anomalies.ventas_anomalas(w.fact_ventas, w.dim_producto)
+
+
 # landing and bronze
 
 
