@@ -8,7 +8,7 @@ form from grouped sums.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almacen.operators.reports import KNOWN_CHANNELS, MONEY, _anio, _mes, rfm_clientes
-from almacen.session import stored
+from almacen.session import new_run_dir, stored
 
 SEGMENTS = ("Retail", "Premium")
 
@@ -98,7 +98,11 @@ def fit_segment_model(data: DataFrame):
             LogisticRegression(featuresCol="features", labelCol="etiqueta", maxIter=50, regParam=0.01),
         ]
     )
-    return pipeline.fit(data.where(F.col("etiqueta").isNotNull()))
+    # A new model takes its training summary, and with it the session, into every task that
+    # scores rows, which fails once the session has observed a metric. A stored model has none.
+    folder = new_run_dir(data.sparkSession, "segment-model")
+    pipeline.fit(data.where(F.col("etiqueta").isNotNull())).save(folder)
+    return PipelineModel.load(folder)
 
 
 def segmento_predicho(fact: DataFrame, dim_cliente: DataFrame) -> DataFrame:

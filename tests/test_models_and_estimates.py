@@ -4,6 +4,7 @@ import math
 import random
 
 import numpy as np
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from almacen import jobs
@@ -29,6 +30,15 @@ def test_segment_model_held_out_accuracy(spark):
     assert accuracy >= 0.9
 
 
+def test_segments_are_predicted_after_the_session_observed_a_metric(spark, small_dir):
+    seen = Observation()
+    spark.range(5).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 5}
+    unknown = jobs.dim_cliente(spark, small_dir).where("segmento IS NULL OR segmento NOT IN ('Retail', 'Premium')")
+    predicted = jobs.segmento_predicho(spark, small_dir).collect()
+    assert sorted(r["customer_key"] for r in predicted) == sorted(r["customer_key"] for r in unknown.collect())
+
+
 def test_forecast_matches_least_squares(spark):
     rows, ys = [], [100.0, 130.0, 170.0, 190.0]
     for i, y in enumerate(ys):
