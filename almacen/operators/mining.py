@@ -1,16 +1,20 @@
 """Market-basket mining over orders: frequent product sets and co-purchase rules.
 
 Baskets are the distinct products of each order with sales. Frequent sets are
-mined with Spark's parallel FP-growth, which partitions conditional pattern
-trees by item; it never enumerates every pair inside a basket.
+counted size by size within the baskets, with joins and grouping, so no task has
+to hold a tree of all sets that contain some product.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from almacen.session import stored
+
 
 def baskets(fact: DataFrame) -> DataFrame:
     """One row per order with sales: ``order_id, items`` (distinct product keys)."""
@@ -31,29 +35,66 @@ def fit_fpgrowth(fact: DataFrame, min_orders: int, min_confidence: float = 0.0)
     return model, n
 
 
+def _products_by_order(fact: DataFrame, min_orders: int) -> DataFrame:
+    """Each order's products that are in at least ``min_orders`` orders: ``order_id, items``, in ascending order."""
+    bought = fact.select("order_id", "product_key").distinct()
+    frequent = bought.groupBy("product_key").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
+    return baskets(bought.join(frequent, "product_key", "left_semi"))
+
+
+def _extended(found: DataFrame) -> DataFrame:
+    """Each order's sets with one more product: ``order_id, productos, items``.
+
+    ``items`` are the products after the last of ``productos`` that may extend it further.
+    """
+    one_more = found.select("order_id", "productos", "items", F.posexplode("items").alias("i", "p"))
+    return one_more.select(
+        "order_id", F.concat("productos", F.array("p")).alias("productos"), F.slice("items", F.col("i") + 2, F.size("items")).alias("items")
+    ).where(F.size("items") > 0)
+
+
 def conjuntos_frecuentes(fact: DataFrame, min_orders: int = 20) -> DataFrame:
-    """Every product set of two or more bought together in ``min_orders`` orders."""
-    model, _ = fit_fpgrowth(fact, min_orders)
-    sets = model.freqItemsets.where((F.size("items") >= 2) & (F.col("freq") >= min_orders))
-    return sets.select(
-        F.array_sort("items").alias("productos"),
-        F.size("items").cast("int").alias("tamano"),
-        F.col("freq").cast("bigint").alias("pedidos"),
+    """Every product set of two or more bought together in ``min_orders`` orders.
+
+    Sets grow by one product at a time, within the orders that hold them, and only
+    those found often enough grow further, since no set is in more orders than its subsets.
+    """
+    orders = stored(_products_by_order(fact, min_orders).where(F.size("items") > 1), "baskets")
+    held = orders.select("order_id", F.array().cast("array<bigint>").alias("productos"), "items")
+    levels = []
+    while True:
+        # A set is its products but the last, and the last.
+        sets = _extended(held).select("order_id", "productos", F.explode("items").alias("ultimo"))
+        counts = sets.groupBy("productos", "ultimo").agg(F.count("*").alias("pedidos")).where(F.col("pedidos") >= min_orders)
+        frequent = stored(counts, "frequent-sets")
+        levels.append(frequent)
+        if frequent.isEmpty():
+            break
+        # Two sets that differ in the last product make a larger one.
+        again = sets.join(frequent, ["productos", "ultimo"], "left_semi").groupBy("order_id", "productos")
+        held = stored(again.agg(F.array_sort(F.collect_list("ultimo")).alias("items")).where(F.size("items") > 1), "held-sets")
+    return reduce(DataFrame.unionByName, levels).select(
+        F.concat("productos", F.array("ultimo")).alias("productos"),
+        (F.size("productos") + 1).cast("int").alias("tamano"),
+        "pedidos",
     )
 
 
+def _pair_counts(fact: DataFrame, min_orders: int) -> DataFrame:
+    """Orders that hold both products of a pair: ``producto_a, producto_b, pedidos``."""
+    orders = _products_by_order(fact, min_orders).select("items", F.posexplode("items").alias("i", "producto_a"))
+    pairs = orders.select("producto_a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("producto_b"))
+    return pairs.groupBy("producto_a", "producto_b").agg(F.count("*").alias("pedidos")).where(F.col("pedidos") >= min_orders)
+
+
 def pares_productos_frecuentes(fact: DataFrame, min_orders: int = 20) -> DataFrame:
     """Product pairs bought together in at least ``min_orders`` orders, with support.
 
     Products that are not in that many orders themselves are left out before
     pairs are formed, and pairs are formed within an order's own products only.
     """
-    bought = fact.select("order_id", "product_key").distinct()
-    frequent = bought.groupBy("product_key").agg(F.count("*").alias("n")).where(F.col("n") >= min_orders)
-    orders = baskets(bought.join(frequent, "product_key", "left_semi")).select("items", F.posexplode("items").alias("i", "producto_a"))
-    pairs = orders.select("producto_a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("producto_b"))
-    counts = pairs.groupBy("producto_a", "producto_b").agg(F.count("*").alias("pedidos")).where(F.col("pedidos") >= min_orders)
-    n = bought.agg(F.count_distinct("order_id")).scalar()
+    counts = _pair_counts(fact, min_orders)
+    n = fact.agg(F.count_distinct("order_id")).scalar()
     return counts.withColumn("soporte", F.col("pedidos") / n).orderBy(F.desc("pedidos"), "producto_a", "producto_b")
 
 

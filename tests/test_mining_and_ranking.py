@@ -46,6 +46,15 @@ def test_frequent_sets_equal_brute_force(spark):
     assert got == expected
 
 
+def test_large_sets_and_products_below_the_limit(spark):
+    # One set of six products with all its subsets; product 9 is in too few orders.
+    rows = [(o, p, 1, Decimal(1), 1) for o in range(5) for p in (range(1, 7) if o < 4 else (1, 2, 9))]
+    expected, _ = _brute_sets(rows, 4)
+    got = {tuple(r["productos"]): (r["tamano"], r["pedidos"]) for r in mining.conjuntos_frecuentes(spark.createDataFrame(rows, FACT), 4).collect()}
+    assert got == {k: (len(k), v) for k, v in expected.items()} and len(got) == 57
+    assert mining.conjuntos_frecuentes(spark.createDataFrame([], FACT), 4).collect() == []
+
+
 def test_frequent_pairs_equal_brute_force(spark):
     fact, rows = _fact(spark, seed=5)
     sets, n = _brute_sets(rows, 20)
