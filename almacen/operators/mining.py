@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,20 +20,6 @@ def baskets(fact: DataFrame) -> DataFrame:
     return fact.groupBy("order_id").agg(F.array_sort(F.collect_set("product_key")).alias("items"))
 
 
-def fit_fpgrowth(fact: DataFrame, min_orders: int, min_confidence: float = 0.0) -> tuple[FPGrowthModel, int]:
-    """Mine product sets contained in at least ``min_orders`` orders.
-
-    Returns the model and the number of baskets. The support threshold is set
-    half an order below ``min_orders`` so that floating-point rounding can
-    never raise the effective minimum count.
-    """
-    b = baskets(fact)
-    n = b.count()
-    support = (min_orders - 0.5) / max(n, 1)
-    model = FPGrowth(itemsCol="items", minSupport=min(support, 1.0), minConfidence=min_confidence).fit(b)
-    return model, n
-
-
 def _products_by_order(fact: DataFrame, min_orders: int) -> DataFrame:
     """Each order's products that are in at least ``min_orders`` orders: ``order_id, items``, in ascending order."""
     bought = fact.select("order_id", "product_key").distinct()
@@ -108,12 +93,19 @@ def recomendaciones_productos(
     never B gets B, scored by the best such confidence (lift breaks ties),
     keeping the top ``per_customer`` suggestions.
     """
-    model, _ = fit_fpgrowth(fact, min_orders, min_confidence)
-    rules = model.associationRules.where(F.size("antecedent") == 1).select(
-        F.col("antecedent")[0].alias("product_key"),
-        F.col("consequent")[0].alias("recomendado"),
-        "confidence",
-        "lift",
+    # Rules and customers each read the sales again.
+    fact = stored(fact.select("order_id", "customer_key", "product_key"), "bought")
+    pairs = stored(_pair_counts(fact, min_orders), "pairs")
+    both = pairs.unionByName(pairs.select(F.col("producto_b").alias("producto_a"), F.col("producto_a").alias("producto_b"), "pedidos"))
+    orders = fact.groupBy("product_key").agg(F.count_distinct("order_id").alias("n"))
+    confident = (
+        both.join(orders.withColumnsRenamed({"product_key": "producto_a", "n": "n_a"}), "producto_a")
+        .withColumn("confidence", F.col("pedidos") / F.col("n_a"))
+        .where(F.col("confidence") >= min_confidence)
+    )
+    share = F.col("n_b") / fact.agg(F.count_distinct("order_id")).scalar()
+    rules = confident.join(orders.withColumnsRenamed({"product_key": "producto_b", "n": "n_b"}), "producto_b").select(
+        F.col("producto_a").alias("product_key"), F.col("producto_b").alias("recomendado"), "confidence", (F.col("confidence") / share).alias("lift")
     )
     bought = fact.select("customer_key", "product_key").distinct()
     candidates = bought.join(rules, "product_key").select("customer_key", "recomendado", "confidence", "lift")

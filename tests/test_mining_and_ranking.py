@@ -73,6 +73,27 @@ def test_recommendations_exclude_owned_products(spark):
     assert per_customer is not None and per_customer <= 5
 
 
+def test_recommendations_equal_brute_force(spark):
+    fact, rows = _fact(spark, seed=13)
+    baskets, owned = {}, {}
+    for o, p, c, *_ in rows:
+        baskets.setdefault(o, set()).add(p)
+        owned.setdefault(c, set()).add(p)
+    alone = Counter(p for items in baskets.values() for p in items)
+    both = Counter(pair for items in baskets.values() for pair in itertools.permutations(items, 2))
+    rules = {(a, b): (n / alone[a], n / alone[a] / (alone[b] / len(baskets))) for (a, b), n in both.items() if n >= 10 and n / alone[a] >= 0.3}
+    expected = set()
+    for c, items in owned.items():
+        found = {}
+        for (a, b), scores in rules.items():
+            if a in items and b not in items:
+                found[b] = tuple(map(max, scores, found.get(b, scores)))
+        best = sorted(found.items(), key=lambda f: (-f[1][0], -f[1][1], f[0]))[:2]
+        expected |= {(c, b, *scores, i) for i, (b, scores) in enumerate(best, 1)}
+    got = mining.recomendaciones_productos(fact, min_orders=10, min_confidence=0.3, per_customer=2).collect()
+    assert expected and set(map(tuple, got)) == expected
+
+
 def test_rank_within_matches_window(spark):
     rnd = random.Random(11)
     rows = [(i, rnd.choice(["A", "B", None]), rnd.randint(0, 50)) for i in range(2000)]
