@@ -260,16 +260,22 @@ def landed_records(spark: SparkSession, layout: Layout, entity: str) -> DataFram
 
 
 def store(
-    spark: SparkSession, records: DataFrame, layout: Layout, entity: str, batch_id: int, file_format: str, keep_text: bool = False
+    spark: SparkSession, records: DataFrame, layout: Layout, entity: str, batch_id: int, file_format: str, keep_text: bool = False, from_table: bool = False
 ) -> None:
-    """Write parsed records as one batch of the bronze table, after widening its stored schema; see :func:`widen`."""
-    records = records.persist()
+    """Write parsed records as one batch of the bronze table, after widening its stored schema; see :func:`widen`.
+
+    Parsed files are kept in between. Records ``from_table`` are read twice instead: as
+    maps of texts they take many times the room that they take in the table.
+    """
+    if not from_table:
+        records = records.persist()
     try:
         schema = widen(read_schema(spark, layout.schema(entity), entity), records, file_format)
         write_schema(spark, layout.schema(entity), schema)
         land(records, schema, keep_text).write.mode("overwrite").parquet(batch_dir(layout.bronze(entity), batch_id))
     finally:
-        records.unpersist()
+        if not from_table:
+            records.unpersist()
 
 
 def start(
@@ -280,12 +286,13 @@ def start(
     source_prefix: str = "/landing",
     options: dict[str, str] | None = None,
     keep_text: bool = False,
+    from_table: bool = False,
 ) -> StreamingQuery:
     """Start the bronze stream of one entity over a stream of landed records or CSV paths.
 
     ``records`` is :func:`file_stream` or :func:`record_table_stream`. The
     stream stops when no new input is left. ``keep_text`` also stores every
-    record's fields as they landed.
+    record's fields as they landed. ``from_table`` says that the records come from a record table.
     """
     if versions.latest(spark, layout.archive_log(entity))[1]:
         raise ValueError(f"files of {entity} are archived once they have landed; go on landing them with the archive")
@@ -298,7 +305,7 @@ def start(
             if not paths:
                 return
             batch = parse_files(spark, paths, layout, entity, source_prefix, options)
-        store(spark, batch, layout, entity, batch_id, "csv" if by_path else "json", keep_text)
+        store(spark, batch, layout, entity, batch_id, "csv" if by_path else "json", keep_text, from_table)
 
     return (
         records.writeStream.foreachBatch(write_batch)

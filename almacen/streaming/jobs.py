@@ -47,7 +47,7 @@ def _ingest(spark: SparkSession, data_dir: str, entity: str) -> DataFrame:
     for span in spans(spark, data_dir, SPANS):
         replay(spark, data_dir, landing, span, [entity])
         stream = bronze.record_table_stream(spark, f"{landing}/{entity}", entity)
-        bronze.start(spark, stream, layout, entity).awaitTermination()
+        bronze.start(spark, stream, layout, entity, from_table=True).awaitTermination()
     table = bronze.read_bronze(spark, layout, entity)
     return table.select(*ENTITIES[entity].columns, "_rescued_data", "_ingest_timestamp", "_source_file", "_record_no")
 
@@ -149,7 +149,7 @@ def historia_clientes(spark: SparkSession, data_dir: str) -> DataFrame:
     landing, layout = f"{root}/landing", Layout(f"{root}/state")
     for span in spans(spark, data_dir, SPANS):
         replay(spark, data_dir, landing, span, ["clientes"])
-        bronze.start(spark, bronze.record_table_stream(spark, f"{landing}/clientes", "clientes"), layout, "clientes").awaitTermination()
+        bronze.start(spark, bronze.record_table_stream(spark, f"{landing}/clientes", "clientes"), layout, "clientes", from_table=True).awaitTermination()
         customer_history.start(spark, layout).awaitTermination()
     return customer_history.read(spark, layout)
 
