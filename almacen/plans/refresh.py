@@ -77,7 +77,7 @@ def run_bronze(
             stream = bronze.file_stream(spark, landing_dir, e, options=own)
         else:
             stream = bronze.record_table_stream(spark, f"{landing_dir.rstrip('/')}/{e}", e)
-        queries.append(bronze.start(spark, stream, layout, e, options=own))
+        queries.append(bronze.start(spark, stream, layout, e, options=own, from_table=source == "records"))
     _await(queries)
 
 
