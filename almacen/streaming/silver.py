@@ -31,7 +31,8 @@ from almacen.streaming.versions import append, latest, read_if_present
 KEY_RANGE = 1_000_000
 
 
-def _range(key: str) -> Column:
+def key_range(key: str) -> Column:
+    """Number of the range of ids that a key lies in."""
     return F.floor(F.col(key) / F.lit(KEY_RANGE)).cast("long")
 
 
@@ -42,7 +43,7 @@ def seen_keys(spark: SparkSession, layout: Layout, entity: str, batch_id: int, a
     if keys is None:
         return None
     # One number for every range, that is for every million keys at most.
-    ranges = [r[0] for r in arrived.select(_range(key)).distinct().collect() if r[0] is not None]
+    ranges = [r[0] for r in arrived.select(key_range(key)).distinct().collect() if r[0] is not None]
     return keys.where(F.col("rango").isin(ranges) & (F.col("lote") < batch_id)).select(key)
 
 
@@ -70,7 +71,7 @@ def process_batch(spark: SparkSession, layout: Layout, entity: str, batch: DataF
         drops = [r for r in rules if r.severity == DROP]
         violations(admitted, drops, e.key).write.mode("overwrite").parquet(batch_dir(layout.quarantine(entity), batch_id))
         enforce(admitted, rules).write.mode("overwrite").parquet(batch_dir(layout.silver(entity), batch_id))
-        keys = admitted.select(e.key, _range(e.key).alias("rango")).repartition("rango")
+        keys = admitted.select(e.key, key_range(e.key).alias("rango")).repartition("rango")
         keys.write.partitionBy("rango").mode("overwrite").parquet(f"{layout.seen_keys(entity)}/lote={batch_id}")
         append(spark, layout.taken(entity), batch_id + 1, run)
     finally:
