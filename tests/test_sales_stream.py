@@ -38,4 +38,6 @@ def test_late_orders_join_and_replays_count_once(spark):
     new = [silver.read_silver(spark, layout, e, since=2) for e in ("detalle_pedidos", "pedidos")]
     sales._add_partials(spark, layout, *new, 2)
     assert _daily(sales.ventas_diarias(spark, layout)) == TOTALS[2]
+    changes = spark.read.parquet(f"{layout.root}/sales/ventas_diarias_cambios/batch_0000000002")
+    assert _daily(changes) == {(8, "web"): (20, 1)}
     assert tuple(sales.kpi(spark, layout).first()) == (4, Decimal(60), Decimal(12))
