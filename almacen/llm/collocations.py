@@ -11,6 +11,7 @@ on phrases that reach the minimum frequency.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almacen.llm.text_blocks import Hasher, text_blocks
+from almacen.llm.text_blocks import Hasher, joined_sums, mix, text_blocks
 from almacen.session import new_run_dir
 
 MAX_WORDS = 4
@@ -32,9 +33,11 @@ UNKNOWN = "und"
 
 # Bytes of text that a task counts at a time, and bytes of text whose phrases make one shard.
 FLUSH_BYTES = 4 << 20
+# Bytes of elements that a task of a further round merges before it deals them out again.
+REDEAL_BYTES = 64 << 20
 SHARD_BYTES = 2 << 20
 # Shards that stripes are dealt out to at once. More of them are reached in several rounds.
-FAN_OUT = 4096
+FAN_OUT = 1 << 14
 
 _GAP, _BREAK = 1, 2
 _KIND = np.zeros(256, np.uint8)
@@ -45,7 +48,8 @@ _LOWER[ord("A") : ord("Z") + 1] += 32
 
 # An element's key is its language, a line feed and its words; neither line feeds nor tabs occur in words.
 _ELEMENT = pa.schema([("key", pa.large_binary()), ("count", pa.int64())])
-_STRIPES = "shard int, stripes binary"
+_STRIPES = "shard int, size bigint, stripes binary"
+_CODEC = pa.Codec("zstd", 1)
 
 
 def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -71,11 +75,19 @@ def _words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return words, np.searchsorted(offsets, start, "right") - 1, joined
 
 
-def _stripes(texts: pa.Array, langs: pa.Array) -> pa.Table:
-    """Elements of the stripes of all texts, and for each language the number of its words."""
+def _sums(texts: pa.Array) -> np.ndarray:
+    """What the hash of each text is mixed from."""
+    found = [np.zeros(0, np.uint64)]
+    for block in text_blocks(texts):
+        found.append(Hasher(block.data).sums(block.offsets[:-1], block.offsets[1:]))
+    return np.concatenate(found)
+
+
+def _stripes(texts: pa.Array, langs: pa.Array) -> tuple[pa.Table, np.ndarray]:
+    """Elements of the stripes of all texts, and for each language the number of its words; and the sums of all keys."""
     words, row, joined = _words(texts)
     if not len(words):
-        return _ELEMENT.empty_table()
+        return _ELEMENT.empty_table(), np.zeros(0, np.uint64)
     coded = words.dictionary_encode()
     word, vocabulary = coded.indices.to_numpy().astype(np.int64), coded.dictionary
     lang = langs.dictionary_encode()
@@ -83,6 +95,10 @@ def _stripes(texts: pa.Array, langs: pa.Array) -> pa.Table:
     at, prefix = np.arange(len(word)), lang.indices.to_numpy().astype(np.int64)[row]
     keys = pc.binary_join_element_wise(lang.dictionary.cast(pa.large_binary()), _binary(b""), _binary(b"\n"))
     found = [pa.table([keys, pa.array(np.bincount(prefix, minlength=len(keys)))], schema=_ELEMENT)]
+    # Phrases overlap, so their sums are put together from those of their words.
+    sums, word_sums, gap = _sums(keys), _sums(vocabulary), _sums(pa.array([b" "]))
+    all_sums = [sums]
+    del words, row, coded
     for n in range(1, MAX_WORDS + 1):
         if n > 1:
             follows = at + 1 < len(word)
@@ -90,9 +106,12 @@ def _stripes(texts: pa.Array, langs: pa.Array) -> pa.Table:
             at, prefix = at[follows] + 1, prefix[follows]
         pairs, prefix, count = np.unique(prefix * len(vocabulary) + word[at], return_inverse=True, return_counts=True)
         before, last = pairs // len(vocabulary), pairs % len(vocabulary)
+        added = word_sums if n == 1 else joined_sums(gap, np.ones(1, np.int64), word_sums)
+        sums = joined_sums(sums[before], pc.binary_length(keys).to_numpy()[before], added[last])
         keys = pc.binary_join_element_wise(keys.take(pa.array(before)), vocabulary.take(pa.array(last)), _binary(b" " if n > 1 else b""))
         found.append(pa.table([keys, pa.array(count)], schema=_ELEMENT))
-    return pa.concat_tables(found)
+        all_sums.append(sums)
+    return pa.concat_tables(found), np.concatenate(all_sums)
 
 
 def _binary(value: bytes) -> pa.Scalar:
@@ -106,42 +125,54 @@ def _merged(parts: list[pa.Table]) -> pa.Table:
     if not len(whole):
         return whole
     keys = whole["key"].combine_chunks().dictionary_encode()
-    order = np.argsort(keys.indices.to_numpy(), kind="stable")
-    edges = np.flatnonzero(np.diff(keys.indices.to_numpy()[order], prepend=-1))
-    return pa.table([keys.dictionary, pa.array(np.add.reduceat(whole["count"].to_numpy()[order], edges))], schema=_ELEMENT)
+    count = np.zeros(len(keys.dictionary), np.int64)
+    np.add.at(count, keys.indices.to_numpy(), whole["count"].to_numpy())
+    return pa.table([keys.dictionary, pa.array(count)], schema=_ELEMENT)
 
 
-def _packed(table: pa.Table) -> bytes:
-    sink = pa.BufferOutputStream()
-    with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 3))) as out:
-        out.write_table(table)
-    return sink.getvalue().to_pybytes()
+def _packed(length: np.ndarray, count: np.ndarray, keys: memoryview) -> bytes:
+    """Lengths of keys, their counts and the keys. Numbers are small, so they shrink most with their equal bytes side by side."""
+    numbers = np.concatenate([length, count]).view(np.uint8).reshape(-1, 8).T
+    return b"".join([len(length).to_bytes(8, "little"), numbers.tobytes(), keys])
 
 
-def _unpacked(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-    for blob in batch.column("stripes"):
-        yield pa.ipc.open_stream(blob.as_buffer()).read_all()
+def _unpacked(batch: pa.RecordBatch) -> pa.Table:
+    """The elements of all rows."""
+    lengths, counts, keys = [np.zeros(1, np.int64)], [np.zeros(0, np.int64)], []
+    for size, blob in zip(batch.column("size").to_pylist(), batch.column("stripes")):
+        held = memoryview(_CODEC.decompress(blob.as_buffer(), size))
+        n = int.from_bytes(held[:8], "little")
+        numbers = np.ascontiguousarray(np.frombuffer(held, np.uint8, 16 * n, 8).reshape(8, -1).T).view(np.int64).ravel()
+        lengths.append(numbers[:n])
+        counts.append(numbers[n:])
+        keys.append(held[8 + 16 * n :])
+    count, ends = np.concatenate(counts), np.cumsum(np.concatenate(lengths))
+    return pa.table([pa.Array.from_buffers(pa.large_binary(), len(count), [None, pa.py_buffer(ends), pa.py_buffer(b"".join(keys))]), pa.array(count)], schema=_ELEMENT)
 
 
-def _deal(elements: pa.Table, shards: int) -> Iterator[pa.RecordBatch]:
-    """Rows of (shard, stripes): every element goes to the shard its hash names, wherever it was counted."""
-    elements = elements.combine_chunks()
+def _deal(elements: pa.Table, sums: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    """Rows of stripes by shard: every element goes to the shard its hash names, wherever it was counted."""
     if not len(elements):
         return
-    hashes = []
-    for block in text_blocks(elements["key"].combine_chunks()):
-        hashes.append(Hasher(block.data).of(block.offsets[:-1], block.offsets[1:]))
     # The leading bits decide, so that a shard of one round is divided by the next.
-    shard = ((np.concatenate(hashes) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    order = np.argsort(shard, kind="stable")
+    shard = (mix(sums) >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
+    # Numbers of 16 bits are sorted without comparisons.
+    order = np.argsort(shard.astype(np.uint16 if shards <= 1 << 16 else np.uint32), kind="stable")
     filled, first = np.unique(shard[order], return_index=True)
-    elements, edges = elements.take(pa.array(order)), [*first, len(shard)]
-    blobs = [_packed(elements.slice(a, b - a)) for a, b in zip(edges, edges[1:])]
-    yield pa.record_batch([pa.array(filled, pa.int32()), pa.array(blobs, pa.binary())], ["shard", "stripes"])
+    elements = elements.take(pa.array(order)).combine_chunks()
+    keys, count, edges = elements["key"].chunk(0), elements["count"].to_numpy(), [*first.tolist(), len(shard)]
+    ends, data = np.frombuffer(keys.buffers()[1], np.int64)[: len(keys) + 1], memoryview(keys.buffers()[2])
+    length = np.diff(ends)
+    sizes, blobs = [], []
+    for a, b in zip(edges, edges[1:]):
+        held = _packed(length[a:b], count[a:b], data[ends[a] : ends[b]])
+        sizes.append(len(held))
+        blobs.append(_CODEC.compress(held, asbytes=True))
+    yield pa.record_batch([pa.array(filled.astype(np.int32)), pa.array(sizes, pa.int64()), pa.array(blobs, pa.binary())], ["shard", "size", "stripes"])
 
 
 def _count_texts(shards: int):
-    """Batches of (lang, text) to rows of (shard, stripes)."""
+    """Batches of (lang, text) to rows of stripes by shard."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,24 +180,28 @@ def _count_texts(shards: int):
             texts = batch.column("text").cast(pa.large_binary())
             for block in text_blocks(texts, FLUSH_BYTES):
                 n = len(block.offsets) - 1
-                yield from _deal(_stripes(texts.slice(block.first, n), langs.slice(block.first, n)), shards)
+                yield from _deal(*_stripes(texts.slice(block.first, n), langs.slice(block.first, n)), shards)
 
     return count
 
 
 def _deal_again(shards: int):
-    """Rows of (shard, stripes) to rows with a finer division."""
+    """Rows of stripes to rows with a finer division."""
+
+    def dealt(held: list[pa.Table]) -> Iterator[pa.RecordBatch]:
+        elements = _merged(held).combine_chunks()
+        if len(elements):
+            yield from _deal(elements, _sums(elements["key"].chunk(0)), shards)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.Table] = []
         for batch in batches:
-            for elements in _unpacked(batch):
-                held.append(elements)
-                if sum(t.nbytes for t in held) > FLUSH_BYTES:
-                    yield from _deal(_merged(held), shards)
-                    held = []
+            held.append(_unpacked(batch))
+            if sum(t.nbytes for t in held) > REDEAL_BYTES:
+                yield from dealt(held)
+                held = []
         if held:
-            yield from _deal(_merged(held), shards)
+            yield from dealt(held)
 
     return deal
 
@@ -175,7 +210,7 @@ def _merge_shard(min_frequency: int):
     """All stripes of a shard to the elements that reach the frequency."""
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = [elements for batch in batches for elements in _unpacked(batch)]
+        parts = [_unpacked(batch) for batch in batches]
         if parts:
             total = _merged(parts)
             kept = total.filter(pc.greater_equal(total["count"], min_frequency))
@@ -184,6 +219,14 @@ def _merge_shard(min_frequency: int):
     return merge
 
 
+def _rounds(shards: int, fan_out: int) -> list[int]:
+    """How many shards each round deals out to: evenly more from round to round, since a round has a task for each shard of the last."""
+    n = 1
+    while fan_out**n < shards:
+        n += 1
+    return [*(math.ceil(shards ** (i / n)) for i in range(1, n)), shards]
+
+
 def count_phrases(
     docs: DataFrame,
     min_frequency: int = MIN_FREQUENCY,
@@ -201,9 +244,7 @@ def count_phrases(
     texts = docs.select(F.coalesce(F.col(lang_column), F.lit(UNKNOWN)).alias("lang"), F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = int(size // shard_bytes) + 1
-    rounds = [shards]
-    while rounds[0] > fan_out:
-        rounds.insert(0, -(-rounds[0] // fan_out))
+    rounds = _rounds(shards, fan_out)
     stripes = texts.mapInArrow(_count_texts(rounds[0]), _STRIPES)
     for before, after in zip(rounds, rounds[1:]):
         stripes = stripes.repartitionById(before, "shard").mapInArrow(_deal_again(after), _STRIPES)

@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from almacen.llm.collocations import collocations, count_phrases
+from almacen.llm.collocations import FAN_OUT, SHARD_BYTES, _rounds, collocations, count_phrases
 
 LOWER = str.maketrans({chr(c): chr(c + 32) for c in range(65, 91)})
 
@@ -67,5 +67,13 @@ def test_several_rounds_count_the_same(spark):
     assert {(r["lang"], *r["phrase"].split(" ")): r["count"] for r in found} == {k: c for k, c in counted(rows).items() if c >= 5}
 
 
+@pytest.mark.parametrize("gigabytes", [1, 10, 60, 70, 500])
+def test_every_round_keeps_many_tasks_busy(gigabytes):
+    shards = (gigabytes << 30) // SHARD_BYTES
+    rounds = _rounds(shards, FAN_OUT)
+    assert rounds[-1] == shards and rounds[0] >= 100
+    assert all(b / a <= FAN_OUT for a, b in zip([1, *rounds], rounds))
+
+
 def test_an_empty_table(spark):
     assert collocations(spark.createDataFrame([], "text string, lang string")).count() == 0
