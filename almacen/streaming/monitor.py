@@ -35,7 +35,7 @@ def start(spark: SparkSession, landing_dir: str, layout: Layout) -> StreamingQue
     days = reduce(DataFrame.unionByName, parts).groupBy("entidad", "dia").agg(*[F.sum(c).alias(c) for c in ("archivos", "registros", "bytes")])
     return (
         days.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, i: batch.coalesce(1).write.mode("overwrite").parquet(batch_dir(layout.monitor(), i)))
+        .foreachBatch(lambda batch, i: batch.repartition(1).write.mode("overwrite").parquet(batch_dir(layout.monitor(), i)))
         .option("checkpointLocation", layout.checkpoint("monitor", "landing"))
         .trigger(availableNow=True)
         .start()

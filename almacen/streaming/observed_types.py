@@ -46,7 +46,7 @@ def start(records: DataFrame, layout: Layout, entity: str) -> StreamingQuery:
     """Store what each micro-batch of landed records shows about its columns, until no new input is left."""
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        observe(batch).coalesce(1).write.mode("overwrite").parquet(batch_dir(layout.observed_types(entity), batch_id))
+        observe(batch).repartition(1).write.mode("overwrite").parquet(batch_dir(layout.observed_types(entity), batch_id))
 
     return (
         records.writeStream.foreachBatch(write_batch)
