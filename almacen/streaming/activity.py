@@ -31,7 +31,7 @@ def update(spark: SparkSession, layout: Layout) -> int:
         return 0
     lines = fact_updates.read(spark, layout, names[done:])
     daily = lines.groupBy("date_key").agg(F.hll_sketch_agg("customer_key", F.lit(SKETCH_BITS)).alias("clientes"))
-    daily.coalesce(1).write.mode("overwrite").parquet(f"{layout.gold(_TABLE)}/hasta={len(names)}")
+    daily.repartition(1).write.mode("overwrite").parquet(f"{layout.gold(_TABLE)}/hasta={len(names)}")
     versions.append(spark, log, len(names), str(done))
     return len(names) - done
 
