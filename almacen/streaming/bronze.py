@@ -166,12 +166,13 @@ def widen(schema: dict[str, str], records: DataFrame, file_format: str) -> dict[
 
     A CSV column is present where the header names it; a JSON field where some
     record holds it non-NULL. Only column names reach the driver: one row per
-    distinct column.
+    new column, and few records name one.
     """
     fields = F.col("fields")
     if file_format == "json":
         fields = F.map_filter("fields", lambda k, v: v.isNotNull())
-    present = records.select("_landed", F.posexplode(F.map_keys(fields)).alias("pos", "c"))
+    unknown = F.array_except(F.map_keys("fields"), F.array(*[F.lit(c) for c in schema]))
+    present = records.where(F.size(unknown) > 0).select("_landed", F.posexplode(F.map_keys(fields)).alias("pos", "c"))
     firsts = (
         present.groupBy("c").agg(F.min(F.struct("_landed", "pos")).alias("first")).orderBy("first").collect()
     )
@@ -297,6 +298,10 @@ def start(
     if versions.latest(spark, layout.archive_log(entity))[1]:
         raise ValueError(f"files of {entity} are archived once they have landed; go on landing them with the archive")
     by_path = records.columns == ["path"]
+    columns = ENTITIES[entity].columns
+    if from_table:
+        # Micro-batches keep the table's columns, so that each value is found without building a map for its record.
+        records = records.select("_file", "_landed", "_record_no", "broken", *[F.col("fields")[c].alias(c) for c in columns])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         if by_path:
@@ -305,6 +310,9 @@ def start(
             if not paths:
                 return
             batch = parse_files(spark, paths, layout, entity, source_prefix, options)
+        if from_table:
+            fields = F.create_map(*[x for c in columns for x in (F.lit(c), F.col(c))])
+            batch = batch.select("_file", "_landed", "_record_no", fields.alias("fields"), "broken")
         store(spark, batch, layout, entity, batch_id, "csv" if by_path else "json", keep_text, from_table)
 
     return (
