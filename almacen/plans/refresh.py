@@ -104,19 +104,18 @@ def run_gold(spark: SparkSession, layout: Layout, run: str = "") -> list[str]:
         covers = ",".join(f"{e}={taken[e]}" for e in sources)
         if gold.covered(spark, layout.gold(table)) == covers:
             continue
-        rows = gold_candidates(spark, layout, table).persist()
-        try:
-            rule_counts(rows, RULES[table]).select(
-                F.lit(run).alias("ejecucion"), F.lit(None).cast("long").alias("lote"), "*"
-            ).write.mode("append").parquet(f"{layout.metrics()}/{table}")
-            drops = [r for r in RULES[table] if r.severity == DROP]
-            if drops:
-                # Gold is recomputed whole, so each version has its own rejected rows.
-                rejected = violations(rows, drops, TABLE_KEYS[table])
-                gold.publish(spark, rejected, layout.quarantine(table), covers)
-            gold.publish(spark, enforce(rows, RULES[table]), layout.gold(table), covers)
-        finally:
-            rows.unpersist()
+        folder = layout.candidates("gold", table)
+        gold_candidates(spark, layout, table).write.mode("overwrite").parquet(folder)
+        rows = spark.read.parquet(folder)
+        rule_counts(rows, RULES[table]).select(
+            F.lit(run).alias("ejecucion"), F.lit(None).cast("long").alias("lote"), "*"
+        ).write.mode("append").parquet(f"{layout.metrics()}/{table}")
+        drops = [r for r in RULES[table] if r.severity == DROP]
+        if drops:
+            # Gold is recomputed whole, so each version has its own rejected rows.
+            rejected = violations(rows, drops, TABLE_KEYS[table])
+            gold.publish(spark, rejected, layout.quarantine(table), covers)
+        gold.publish(spark, enforce(rows, RULES[table]), layout.gold(table), covers)
         published.append(table)
     return published
 

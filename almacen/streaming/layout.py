@@ -21,6 +21,10 @@ class Layout:
         """Parsed rows of the CSV files of one micro-batch; the next one replaces them."""
         return f"{self.root}/staging/{entity}"
 
+    def candidates(self, layer: str, table: str) -> str:
+        """Rows of a silver or gold table before its rules; the next batch or version replaces them."""
+        return f"{self.root}/staging/{layer}_{table}"
+
     def archive_log(self, entity: str) -> str:
         """Log of the steps of landing and archiving."""
         return f"{self.root}/archived/{entity}_log"

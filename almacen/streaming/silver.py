@@ -61,21 +61,21 @@ def process_batch(spark: SparkSession, layout: Layout, entity: str, batch: DataF
     firsts = first_seen(clean(batch, entity), e.key)
     seen = seen_keys(spark, layout, entity, batch_id, batch)
     admitted = firsts if seen is None else firsts.join(seen, e.key, "left_anti")
-    admitted = admitted.drop(*ARRIVAL_ORDER).persist()
-    try:
-        rules = RULES[entity]
-        # Rule metrics and quarantine first; then the guarded write of the rows.
-        rule_counts(admitted, rules).select(
-            F.lit(run).alias("ejecucion"), F.lit(batch_id).alias("lote"), "*"
-        ).write.mode("overwrite").parquet(batch_dir(f"{layout.metrics()}/{entity}", batch_id))
-        drops = [r for r in rules if r.severity == DROP]
-        violations(admitted, drops, e.key).write.mode("overwrite").parquet(batch_dir(layout.quarantine(entity), batch_id))
-        enforce(admitted, rules).write.mode("overwrite").parquet(batch_dir(layout.silver(entity), batch_id))
-        keys = admitted.select(e.key, key_range(e.key).alias("rango")).repartition("rango")
-        keys.write.partitionBy("rango").mode("overwrite").parquet(f"{layout.seen_keys(entity)}/lote={batch_id}")
-        append(spark, layout.taken(entity), batch_id + 1, run)
-    finally:
-        admitted.unpersist()
+    # Stored, not cached: files are read in pieces of bounded size, however many rows a partition had.
+    folder = layout.candidates("silver", entity)
+    admitted.drop(*ARRIVAL_ORDER).write.mode("overwrite").parquet(folder)
+    admitted = spark.read.schema(admitted.drop(*ARRIVAL_ORDER).schema).parquet(folder)
+    rules = RULES[entity]
+    # Rule metrics and quarantine first; then the guarded write of the rows.
+    rule_counts(admitted, rules).select(
+        F.lit(run).alias("ejecucion"), F.lit(batch_id).alias("lote"), "*"
+    ).write.mode("overwrite").parquet(batch_dir(f"{layout.metrics()}/{entity}", batch_id))
+    drops = [r for r in rules if r.severity == DROP]
+    violations(admitted, drops, e.key).write.mode("overwrite").parquet(batch_dir(layout.quarantine(entity), batch_id))
+    enforce(admitted, rules).write.mode("overwrite").parquet(batch_dir(layout.silver(entity), batch_id))
+    keys = admitted.select(e.key, key_range(e.key).alias("rango")).repartition("rango")
+    keys.write.partitionBy("rango").mode("overwrite").parquet(f"{layout.seen_keys(entity)}/lote={batch_id}")
+    append(spark, layout.taken(entity), batch_id + 1, run)
 
 
 def start(spark: SparkSession, layout: Layout, entity: str, run: str = "") -> StreamingQuery:
