@@ -8,6 +8,8 @@ included, so a missing file shows as much as a suspicious peak.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,9 +29,20 @@ def _week(day: Column) -> Column:
     return F.floor((day + 3) / 7)
 
 
-def _median(ascending: Column) -> Column:
-    n = F.size(ascending)
-    return (F.get(ascending, F.floor((n - 1) / 2).cast("int")) + F.get(ascending, F.floor(n / 2).cast("int"))) / 2
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """use(value), with value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _median(values: Column) -> Column:
+    middle = lambda v: (F.get(v, F.floor((F.size(v) - 1) / 2).cast("int")) + F.get(v, F.floor(F.size(v) / 2).cast("int"))) / 2
+    return _once(F.sort_array(values), middle)
+
+
+def _usual(values: Column) -> Column:
+    """The median of values, ``expected``, and how far they lie from it in the median, ``apart``."""
+    apart = lambda expected: _median(F.transform(values, lambda x: F.abs(x - expected)))
+    return _once(_median(values), lambda expected: F.struct(expected.alias("expected"), apart(expected).alias("apart")))
 
 
 def _totals(fact: DataFrame) -> DataFrame:
@@ -76,10 +89,10 @@ def ventas_anomalas(fact: DataFrame, dim_producto: DataFrame, history: int = 21,
     rows = rows.withColumns({"past": F.collect_list(amount).over(before), "chance": F.sum("squares").over(before)})
     n = F.least(F.lit(history), F.col("periodo") - F.col("first")).cast("int")
     rows = rows.withColumn("n", n).where((F.col("n") * 2 >= history) & (F.col("periodo") <= end))
-    rows = rows.withColumn("past", F.sort_array(F.concat("past", F.array_repeat(F.lit(0.0), F.col("n") - F.size("past")))))
-    rows = rows.withColumn("expected", _median(F.col("past")))
-    apart = _median(F.sort_array(F.transform("past", lambda x: F.abs(x - F.col("expected")))))
-    rows = rows.withColumn("usual", F.greatest(apart * MAD_TO_DEVIATION, F.sqrt(F.col("chance") / F.col("n")))).where("usual > 0")
+    past = F.concat("past", F.array_repeat(F.lit(0.0), F.col("n") - F.size("past")))
+    # One row each; filters on what it holds stay behind it and don't work it out again.
+    rows = rows.select("*", F.inline(F.array(_once(past, _usual))))
+    rows = rows.withColumn("usual", F.greatest(F.col("apart") * MAD_TO_DEVIATION, F.sqrt(F.col("chance") / F.col("n")))).where("usual > 0")
     rows = rows.withColumn("desviacion", (amount - F.col("expected")) / F.col("usual")).where(F.abs("desviacion") >= threshold)
 
     weekly = F.col("tipo") == PRODUCT

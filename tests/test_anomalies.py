@@ -67,5 +67,11 @@ def test_missing_day_and_peak_are_found_and_steady_sales_are_not(spark):
     }
 
 
+def test_medians_are_worked_out_once(spark):
+    """Filters on what comes of a median must not repeat its sorting."""
+    found = ventas_anomalas(spark.createDataFrame([(20240101, "web", 1, 5)], FACT.replace("decimal(28,4)", "int")), spark.createDataFrame([], DIM))
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("sort_array(") == 2
+
+
 def test_no_sales(spark):
     assert ventas_anomalas(spark.createDataFrame([], FACT), spark.createDataFrame([], DIM)).count() == 0
