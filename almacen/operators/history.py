@@ -54,19 +54,15 @@ def historia_clientes(clientes_raw: DataFrame) -> DataFrame:
 def recuperar_ventas_rechazadas(pedidos_raw: DataFrame, detalle_raw: DataFrame) -> DataFrame:
     """Sales lines lost because the first record of the line or of its order was invalid, from the first valid ones."""
 
-    def first_valid(raw: DataFrame, entity: str) -> DataFrame:
+    def first_valid(raw: DataFrame, entity: str, mark: str) -> DataFrame:
         arrivals = Window.partitionBy(ENTITIES[entity].key).orderBy(*ARRIVAL_ORDER)
         records = CLEANERS[entity](raw).withColumn("valid", _valid(entity))
-        return first_seen(records.withColumn("recovered", ~F.first("valid").over(arrivals)).where("valid"), ENTITIES[entity].key)
-
-    orders, lines = first_valid(pedidos_raw, "pedidos"), first_valid(detalle_raw, "detalle_pedidos")
-    sales = enforce(star.fact_ventas_candidates(lines, orders), RULES["fact_ventas"])
-    return (
-        sales.join(orders.select("order_id", F.col("recovered").alias("pedido_recuperado")), "order_id")
-        .join(lines.select("order_item_id", F.col("recovered").alias("linea_recuperada")), "order_item_id")
-        .where("pedido_recuperado or linea_recuperada")
-        .select(*star.FACT_COLUMNS, "pedido_recuperado", "linea_recuperada")
-    )
+        return first_seen(records.withColumn(mark, ~F.first("valid").over(arrivals)).where("valid"), ENTITIES[entity].key)
+
+    orders = first_valid(pedidos_raw, "pedidos", "pedido_recuperado")
+    lines = first_valid(detalle_raw, "detalle_pedidos", "linea_recuperada")
+    sales = star.fact_ventas_candidates(lines, orders, ["linea_recuperada"], ["pedido_recuperado"])
+    return enforce(sales, RULES["fact_ventas"]).where("order_item_id is not null and (pedido_recuperado or linea_recuperada)")
 
 
 def ventas_vigentes(fact: DataFrame, pedidos_raw: DataFrame, detalle_raw: DataFrame) -> DataFrame:

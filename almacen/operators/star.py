@@ -8,6 +8,8 @@ after its fail rules pass.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -87,9 +89,11 @@ def net_amount(cantidad: str, precio: str, descuento: str):
     return amount.cast("decimal(28,4)")
 
 
-def fact_ventas_candidates(detalle: DataFrame, pedidos: DataFrame) -> DataFrame:
+def fact_ventas_candidates(detalle: DataFrame, pedidos: DataFrame, line_marks: Sequence[str] = (), order_marks: Sequence[str] = ()) -> DataFrame:
     """Order lines joined to their order headers, before the fact rules.
 
+    Columns named as marks of a line or an order follow those of the fact.
+
     An inner equi-join on ``order_id``: lines without a surviving order and
     orders without lines give nothing. Both sides are large, so Spark
     shuffles both on ``order_id`` (a sort-merge join); adaptive execution
@@ -101,6 +105,7 @@ def fact_ventas_candidates(detalle: DataFrame, pedidos: DataFrame) -> DataFrame:
         date_key("fecha_pedido").alias("date_key"),
         "canal_venta",
         "estado_pedido",
+        *order_marks,
     )
     lines = detalle.select(
         "order_item_id",
@@ -109,10 +114,11 @@ def fact_ventas_candidates(detalle: DataFrame, pedidos: DataFrame) -> DataFrame:
         "cantidad",
         "precio_unitario",
         "descuento",
+        *line_marks,
     )
     joined = lines.join(orders, "order_id", "inner")
     return joined.select(
-        *[net_amount("cantidad", "precio_unitario", "descuento").alias(c) if c == "monto_total" else c for c in FACT_COLUMNS]
+        *[net_amount("cantidad", "precio_unitario", "descuento").alias(c) if c == "monto_total" else c for c in FACT_COLUMNS], *order_marks, *line_marks
     )
 
 

@@ -54,6 +54,11 @@ def test_corrected_records_recover_sales(spark):
     assert {(r["order_item_id"], r["pedido_recuperado"], r["linea_recuperada"]) for r in rows} == {(11, False, True), (20, True, False)}
 
 
+def test_recovered_sales_read_each_table_once(spark, small_dir):
+    plan = jobs.recuperar_ventas_rechazadas(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [") == 2
+
+
 def test_newest_valid_records_replace_older_ones(spark):
     w = warehouse(
         spark,
