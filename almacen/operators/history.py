@@ -16,8 +16,9 @@ from almacen.operators import star
 from almacen.operators.audit import utc_date
 from almacen.operators.cleanse import CLEANERS
 from almacen.operators.dedup import first_seen
-from almacen.operators.quality import DROP, enforce, passes
+from almacen.operators.quality import DROP, FAIL, enforce, passes
 from almacen.operators.reports import MONEY
+from almacen.session import stored
 
 
 def _valid(entity: str):
@@ -65,21 +66,44 @@ def recuperar_ventas_rechazadas(pedidos_raw: DataFrame, detalle_raw: DataFrame)
     return enforce(sales, RULES["fact_ventas"]).where("order_item_id is not null and (pedido_recuperado or linea_recuperada)")
 
 
-def ventas_vigentes(fact: DataFrame, pedidos_raw: DataFrame, detalle_raw: DataFrame) -> DataFrame:
+def _first_and_newest(raw: DataFrame, entity: str, columns: list[str], first: str, newest: str) -> DataFrame:
+    """The first record of each key, if valid, and its newest valid one, marked as such; one row where both say the same.
+
+    Fail rules hold for first records, as in silver. Each task reduces the records of a key before the shuffle.
+    """
+    key, arrived = ENTITIES[entity].key, F.struct(*ARRIVAL_ORDER, F.struct(*columns).alias("record"))
+    found = CLEANERS[entity](raw).groupBy(key).agg(F.min(arrived).alias("a"), F.max(F.when(_valid(entity), arrived)).alias("b"))
+    found = found.select(key, F.col("a.record").alias("a"), F.col("b.record").alias("b"))
+    same = F.col("a").eqNullSafe(F.col("b"))
+    marked = lambda record, is_first, is_newest: F.struct(F.col(record).alias("record"), is_first.alias(first), is_newest.alias(newest))
+    other = F.when(~same & F.col("b").isNotNull(), marked("b", F.lit(False), F.lit(True)))
+    rows = found.select(key, F.inline(F.array_compact(F.array(marked("a", F.lit(True), same), other)))).select(key, "record.*", first, newest)
+    guards = [F.when(F.col(first) & ~r.ok(), F.raise_error(r.message()).cast("boolean")) for r in RULES[entity] if r.severity == FAIL]
+    return rows.where(F.coalesce(*guards, _valid(entity)))
+
+
+def ventas_vigentes(fact: DataFrame | None, pedidos_raw: DataFrame, detalle_raw: DataFrame) -> DataFrame:
     """Sales by the newest valid record of each order and line, and how they differ from the fact.
 
     ``cambio`` is ``nueva`` for lines that the fact lacks, ``igual`` or ``corregida``.
+    Without a ``fact``, they are compared with the one that the same records give. It
+    comes from the same pass over them, and only sales with resent records are looked up.
     """
-
-    def last_valid(raw: DataFrame, entity: str) -> DataFrame:
-        newest = Window.partitionBy(ENTITIES[entity].key).orderBy(*[F.desc(c) for c in ARRIVAL_ORDER])
-        return CLEANERS[entity](raw).where(_valid(entity)).withColumn("nth", F.row_number().over(newest)).where("nth = 1")
-
-    sales = enforce(star.fact_ventas_candidates(last_valid(detalle_raw, "detalle_pedidos"), last_valid(pedidos_raw, "pedidos")), RULES["fact_ventas"])
+    lines = _first_and_newest(detalle_raw, "detalle_pedidos", ["order_id", "product_id", "cantidad", "precio_unitario", "descuento"], "first_line", "newest_line")
+    orders = _first_and_newest(pedidos_raw, "pedidos", ["customer_id", "fecha_pedido", "canal_venta", "estado_pedido", "total_pedido"], "first_order", "newest_order")
+    candidates = star.fact_ventas_candidates(lines, orders, ["first_line", "newest_line"], ["first_order", "newest_order"])
+    in_fact, is_newest = F.expr("first_line and first_order"), F.expr("newest_line and newest_order")
+    sales = enforce(candidates.where(in_fact | is_newest if fact is None else is_newest), RULES["fact_ventas"])
+    unchanged = None
+    if fact is None:
+        sales = stored(sales.select(*star.FACT_COLUMNS, in_fact.alias("in_fact"), is_newest.alias("is_newest")), "newest-sales")
+        unchanged = sales.where("in_fact and is_newest").select(*star.FACT_COLUMNS, F.lit("igual").alias("cambio"))
+        fact, sales = sales.where("in_fact and not is_newest"), sales.where("is_newest and not in_fact")
     columns = F.struct(*star.FACT_COLUMNS)
     published = fact.select(F.col("order_item_id").alias("published_id"), columns.alias("published"))
     change = F.when(F.col("published").isNull(), "nueva").when(columns == F.col("published"), "igual").otherwise("corregida")
-    return sales.join(published, F.col("order_item_id") == F.col("published_id"), "left").select(*star.FACT_COLUMNS, change.alias("cambio"))
+    compared = sales.join(published, F.col("order_item_id") == F.col("published_id"), "left").select(*star.FACT_COLUMNS, change.alias("cambio"))
+    return compared if unchanged is None else unchanged.unionByName(compared)
 
 
 def _by_date(raw: DataFrame, entity: str, columns: list[str]) -> DataFrame:

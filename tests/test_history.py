@@ -68,6 +68,28 @@ def test_newest_valid_records_replace_older_ones(spark):
     rows = {r["order_item_id"]: r for r in history.ventas_vigentes(w.fact_ventas, w.pedidos_raw, w.detalle_pedidos_raw).collect()}
     assert {i: r["cambio"] for i, r in rows.items()} == {10: "corregida", 11: "igual", 12: "corregida", 13: "nueva"}
     assert rows[10]["estado_pedido"] == "cancelado" and rows[12]["cantidad"] == 3
+    without_fact = history.ventas_vigentes(None, w.pedidos_raw, w.detalle_pedidos_raw).collect()
+    assert {r["order_item_id"]: r for r in without_fact} == rows and len(without_fact) == len(rows)
+
+
+def test_a_sale_moved_to_another_order_is_a_correction(spark):
+    """A line goes to another order; the fact lacks another one, whose first order was invalid."""
+    w = warehouse(
+        spark,
+        pedidos=[order(1), order(2), order(3, total="-1")],
+        detalle=[line(10, 1), line(10, 2, n=1), line(11, 3), line(11, 2, n=1), line(12, 2), line(12, 2)],
+    )
+    for fact in (w.fact_ventas, None):
+        rows = history.ventas_vigentes(fact, w.pedidos_raw, w.detalle_pedidos_raw).collect()
+        assert sorted((r["order_item_id"], r["order_id"], r["cambio"]) for r in rows) == [(10, 2, "corregida"), (11, 2, "nueva"), (12, 2, "igual")]
+
+
+def test_newest_sales_read_each_table_once(spark, small_dir, monkeypatch):
+    plans = []
+    store = history.stored
+    monkeypatch.setattr(history, "stored", lambda df, purpose: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or store(df, purpose))
+    jobs.ventas_vigentes(spark, small_dir).collect()
+    assert [p.count("Relation [") for p in plans] == [2]
 
 
 def test_sales_keep_the_data_of_their_date(spark):
